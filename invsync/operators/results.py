@@ -90,3 +90,68 @@ def sync_summary(results: DataFrame, settings: DataFrame) -> DataFrame:
         "entity",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("deleted", "created", "updated")],
     )
+
+
+# DuckDB statements of the reply rules, used by the tests as independent checks.
+OUTCOME_SQL_EXPR = r"""
+CASE WHEN method = 'DELETE' AND status IN (400, 409) THEN 'failed'
+     WHEN status IN (200, 201, 204) THEN 'accepted'
+     WHEN status = 409 THEN 'tolerated'
+     WHEN status = 400 AND coalesce(contains(body, 'is not a valid address'), false) THEN 'tolerated'
+     WHEN status = 404 AND (method = 'DELETE' OR (method = 'POST' AND entity = 'receiptLines')
+                            OR (method = 'PATCH' AND entity = 'supplierProducts')) THEN 'tolerated'
+     ELSE 'failed' END
+"""
+
+CLASSIFY_RESULTS_SQL = (
+    "SELECT request_id, entity, method, status, "
+    + OUTCOME_SQL_EXPR
+    + r""" AS outcome,
+       coalesce(CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.id')) <> 'NULL' END, false) AS has_id
+FROM delivery_results"""
+)
+
+RETRY_QUEUE_SQL = (
+    "WITH r AS (SELECT *, "
+    + OUTCOME_SQL_EXPR
+    + r""" AS outcome FROM delivery_results),
+last AS (
+  SELECT *, count(*) OVER (PARTITION BY tenant_id, entity, remoteId, action) AS attempts FROM r
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, entity, remoteId, action ORDER BY sent_at DESC, request_id DESC) = 1
+)
+SELECT tenant_id, entity, remoteId, action, attempts, status AS last_status FROM last WHERE outcome = 'failed'"""
+)
+
+SYNC_SUMMARY_SQL = (
+    "WITH r AS (SELECT *, "
+    + OUTCOME_SQL_EXPR
+    + r""" AS outcome FROM delivery_results),
+t AS (SELECT tenant_id FROM tenant_settings UNION SELECT tenant_id FROM delivery_results),
+e AS (SELECT unnest(['products', 'suppliers', 'supplierProducts', 'sellOrders', 'buyOrders', 'buyOrderLines', 'receiptLines']) AS entity),
+c AS (
+  SELECT tenant_id, entity,
+         count(DISTINCT CASE WHEN method = 'DELETE' AND status IN (200, 204) THEN remoteId END) AS deleted,
+         count(DISTINCT CASE WHEN method = 'POST' AND status IN (200, 201) THEN remoteId END) AS created,
+         count(DISTINCT CASE WHEN method = 'PATCH' AND outcome IN ('accepted', 'tolerated') THEN remoteId END) AS updated
+  FROM r GROUP BY ALL
+)
+SELECT t.tenant_id, e.entity, coalesce(deleted, 0) AS deleted, coalesce(created, 0) AS created, coalesce(updated, 0) AS updated
+FROM t CROSS JOIN e LEFT JOIN c ON c.tenant_id = t.tenant_id AND c.entity = e.entity"""
+)
+
+COMMIT_RESULTS_SQL = r"""
+WITH k AS (
+  SELECT tenant_id, entity, remoteId,
+         bool_or(method = 'DELETE' AND status IN (200, 204, 404)) AS deleted,
+         arg_max(target_id, (sent_at, request_id)) FILTER (WHERE method = 'POST' AND status IN (200, 201) AND target_id IS NOT NULL) AS new_id,
+         bool_or(method = 'PATCH' AND status = 200) AS patched
+  FROM delivery_results GROUP BY ALL
+), j AS (
+  SELECT coalesce(s.tenant_id, k.tenant_id) AS tenant_id, coalesce(s.entity, k.entity) AS entity,
+         coalesce(s.remoteId, k.remoteId) AS remoteId, s.target_id AS old_id, k.deleted, k.new_id, k.patched
+  FROM sync_snapshot s FULL JOIN k ON s.tenant_id = k.tenant_id AND s.entity = k.entity AND s.remoteId = k.remoteId
+)
+SELECT tenant_id, entity, remoteId, coalesce(new_id, old_id) AS target_id,
+       CASE WHEN new_id IS NOT NULL THEN 'inserted' WHEN coalesce(patched, false) THEN 'updated' ELSE 'kept' END AS state
+FROM j WHERE new_id IS NOT NULL OR (old_id IS NOT NULL AND NOT coalesce(deleted, false))
+"""

@@ -67,3 +67,33 @@ def sync_flags_plan(settings: DataFrame) -> DataFrame:
         ]
     )
     return current.select("tenant_id", "flow_id", F.inline(plan))
+
+
+# DuckDB statements of the settings rules, used by the tests as independent checks.
+CURRENT_TENANT_SETTINGS_SQL = r"""
+WITH cur AS (
+  SELECT * FROM tenant_settings
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, flow_id ORDER BY updated_at DESC) = 1
+)
+SELECT tenant_id, flow_id,
+       list_filter(list_transform(string_split(coalesce(warehouse_codes, ''), ','), lambda x: trim(x)), lambda x: x <> '') AS warehouses,
+       len(list_filter(list_transform(string_split(coalesce(warehouse_codes, ''), ','), lambda x: trim(x)), lambda x: x <> '')) = 0 AS all_warehouses,
+       coalesce(sync_products, true) AS sync_products, coalesce(sync_suppliers, true) AS sync_suppliers,
+       coalesce(sync_supplier_products, true) AS sync_supplier_products, coalesce(sync_sell_orders, true) AS sync_sell_orders,
+       coalesce(sync_buy_orders, true) AS sync_buy_orders, account_id, coupling_id
+FROM cur
+"""
+
+SYNC_FLAGS_PLAN_SQL = r"""
+WITH cur AS (
+  SELECT * FROM tenant_settings
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, flow_id ORDER BY updated_at DESC) = 1
+)
+SELECT tenant_id, flow_id, e.entity,
+       coalesce(CASE e.entity WHEN 'products' THEN sync_products WHEN 'suppliers' THEN sync_suppliers
+                WHEN 'supplierProducts' THEN sync_supplier_products WHEN 'sellOrders' THEN sync_sell_orders
+                ELSE sync_buy_orders END, true) AS enabled,
+       e.step
+FROM cur CROSS JOIN (VALUES ('products', 1), ('suppliers', 2), ('supplierProducts', 3), ('sellOrders', 4),
+                            ('buyOrders', 5), ('buyOrderLines', 6), ('receiptLines', 7)) e(entity, step)
+"""

@@ -368,3 +368,78 @@ def warehouse_stock_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_vs_availability_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return stock_vs_availability_drift(_t(spark, root, "products"), _t(spark, root, "tenant_settings"), _t(spark, root, "product_availability"))
+
+
+# DuckDB statements of the reports, used by the tests as independent checks.
+CURRENT_ORDERS_SQL = r"""
+SELECT *, regexp_replace(orderStatus, '^\s+|\s+$', '', 'g') AS st,
+       CASE WHEN year(TRY_CAST(orderDate AS TIMESTAMPTZ)) BETWEEN 1678 AND 2261 THEN TRY_CAST(orderDate AS TIMESTAMPTZ) END AS placed
+FROM customer_orders
+WHERE orderNumber IS NOT NULL AND orderNumber NOT IN ('', 'nan')
+QUALIFY row_number() OVER (PARTITION BY tenant_id, orderNumber ORDER BY _seq DESC) = 1
+"""
+
+ORDER_STATUS_MIX_SQL = (
+    "WITH cur AS (" + CURRENT_ORDERS_SQL + r""")
+SELECT tenant_id, CAST(date_trunc('month', placed) AS DATE) AS month, st AS status,
+       count(*) AS orders, sum(coalesce(totalPrice, 0)) AS value
+FROM cur GROUP BY ALL"""
+)
+
+TOP_CUSTOMERS_SQL = (
+    "WITH cur AS (" + CURRENT_ORDERS_SQL + r"""),
+v AS (
+  SELECT tenant_id, customerNumber, sum(coalesce(totalPrice, 0)) AS value, count(*) AS orders
+  FROM cur WHERE st IS DISTINCT FROM 'Cancelled' AND customerNumber IS NOT NULL GROUP BY ALL
+)
+SELECT tenant_id, CAST(row_number() OVER (PARTITION BY tenant_id ORDER BY value DESC, customerNumber ASC) AS INTEGER) AS rank,
+       customerNumber, value, orders
+FROM v QUALIFY rank <= 10"""
+)
+
+LATE_VERSIONS_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT ON (_seq) *,
+         CASE WHEN year(TRY_CAST(changeDate AS TIMESTAMPTZ)) BETWEEN 1678 AND 2261 THEN TRY_CAST(changeDate AS TIMESTAMPTZ) END AS changed
+  FROM customer_orders
+), w AS (
+  SELECT _seq, tenant_id, orderNumber, changed,
+         max(changed) OVER (PARTITION BY tenant_id, orderNumber ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_change
+  FROM d WHERE changed IS NOT NULL
+)
+SELECT _seq, tenant_id, orderNumber, changed AS changeDate, newer_change FROM w WHERE newer_change > changed
+"""
+
+LATEST_LANDED_VERSIONS_SQL = r"""
+SELECT tenant_id, orderNumber, orderStatus, changeDate, totalPrice, _seq,
+       count(DISTINCT _seq) OVER (PARTITION BY tenant_id, orderNumber) AS versions
+FROM customer_orders
+QUALIFY row_number() OVER (PARTITION BY tenant_id, orderNumber ORDER BY _seq DESC) = 1
+"""
+
+REPLAYED_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS source, tenant_id, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {name} d WHERE d.tenant_id = t.tenant_id)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name} d WHERE d.tenant_id = t.tenant_id)) AS extra_copies,
+       count(DISTINCT list_value({', '.join(keys)})) AS keys
+FROM {name} t GROUP BY tenant_id"""
+    for name, keys in SOURCE_KEYS.items()
+)
+
+PRODUCT_COST_HISTORY_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT ON (_seq) tenant_id, productNumber, _seq, _extracted_at, cost FROM products
+  WHERE productNumber IS NOT NULL AND productNumber NOT IN ('', 'nan')
+), s AS (
+  SELECT *, lag(cost) OVER (PARTITION BY tenant_id, productNumber ORDER BY _seq) AS prev,
+         row_number() OVER (PARTITION BY tenant_id, productNumber ORDER BY _seq) AS rn
+  FROM d
+), p AS (
+  SELECT * FROM s
+  WHERE rn = 1 OR cost IS DISTINCT FROM prev
+)
+SELECT tenant_id, productNumber, _extracted_at AS valid_from,
+       lead(_extracted_at) OVER (PARTITION BY tenant_id, productNumber ORDER BY _seq) AS valid_to,
+       cost, lead(_extracted_at) OVER (PARTITION BY tenant_id, productNumber ORDER BY _seq) IS NULL AS is_current
+FROM p
+"""

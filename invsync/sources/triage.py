@@ -71,3 +71,29 @@ def extract_stats(pages: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(ok, record_count())), F.lit(0)).cast("long").alias("records"),
         F.count_if(~ok).alias("failed"),
     )
+
+
+# DuckDB statements of the fetch rules, used by the tests as independent checks.
+FETCH_LABEL_SQL_EXPR = r"""
+CASE WHEN status BETWEEN 200 AND 299 THEN 'ok'
+     WHEN status = 429 OR status BETWEEN 500 AND 599 THEN 'refetch'
+     WHEN stream IN ('jobs', 'tenants') AND status IN (400, 404) THEN 'skip'
+     WHEN stream NOT IN ('jobs', 'tenants') AND status = 400 AND (
+          (contains(lower(coalesce(body, '')), 'deadlock') AND contains(lower(coalesce(body, '')), 'rerun the transaction'))
+          OR (contains(lower(coalesce(body, '')), 'timeout') AND (contains(lower(coalesce(body, '')), 'expired')
+                                                                  OR contains(lower(coalesce(body, '')), 'execution')))) THEN 'refetch'
+     ELSE 'fatal' END
+"""
+
+TRIAGE_PAGES_SQL = "SELECT DISTINCT request_id, stream, status, " + FETCH_LABEL_SQL_EXPR + " AS label FROM api_pages"
+
+REFETCH_QUEUE_SQL = (
+    "WITH p AS (SELECT *, "
+    + FETCH_LABEL_SQL_EXPR
+    + r""" AS label FROM api_pages),
+last AS (
+  SELECT *, count(DISTINCT request_id) OVER (PARTITION BY tenant_id, stream, context, page) AS attempts FROM p
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, stream, context, page ORDER BY fetched_at DESC, request_id DESC) = 1
+)
+SELECT tenant_id, stream, context, page, attempts, status AS last_status FROM last WHERE label = 'refetch'"""
+)
