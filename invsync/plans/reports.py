@@ -421,7 +421,7 @@ REPLAYED_ROWS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS source, tenant_id, count(*) AS rows,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM {name} d WHERE d.tenant_id = t.tenant_id)) AS distinct_rows,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name} d WHERE d.tenant_id = t.tenant_id)) AS extra_copies,
-       count(DISTINCT list_value({', '.join(keys)})) AS keys
+       count(DISTINCT struct_pack({', '.join(keys)})) AS keys
 FROM {name} t GROUP BY tenant_id"""
     for name, keys in SOURCE_KEYS.items()
 )
