@@ -77,12 +77,13 @@ def sync_all(
     logs = []
     for step, entity in enumerate(ENTITIES, start=1):
         enabled = flags.filter(F.coalesce(F.col(ENTITY_FLAG[entity]), F.lit(True))).select("tenant_id")
-        changes = _changes(entity, tables, snap).join(enabled, "tenant_id", "left_semi")
+        changes = _changes(entity, tables, snap).join(enabled, "tenant_id", "left_semi").persist()
         requests = requests_of(_outbox(entity, changes, tables, snap), entity)
         replies = deliver(spark, requests, send, f"{run_dir}/replies/step={step}")
         new_snap = apply_replies(snap, entity, changes, replies, as_of)
         path = f"{run_dir}/snapshot/step={step}"
         new_snap.write.mode("overwrite").parquet(path)
+        changes.unpersist()
         snap = spark.read.schema(snap.schema).parquet(path)
         logs.append(replies.withColumn("step", F.lit(step)))
     log = logs[0]
@@ -97,8 +98,27 @@ def sync_all_entities_job(spark: SparkSession, root: str) -> DataFrame:
     return log.select("step", "tenant_id", "entity", "remoteId", "action", "method", "uri", "payload", "request_key")
 
 
+def write_outbox(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the requests of every enabled entity, against the current snapshot, as one table.
+
+    Each entity is written as its own partition (``step=n``), so the plans
+    stay small and the outbox is a durable table that delivery reads back.
+    """
+    names = ["products", "supplier_agreements", "product_supplier_agreements", "customer_orders", "purchase_orders", "tenant_settings"]
+    tables = {n: read_landed(spark, root, n) for n in names}
+    snap = read_landed(spark, root, "sync_snapshot")
+    flags = tenant_settings(tables["tenant_settings"])
+    base = out_dir.rstrip("/")
+    for step, entity in enumerate(ENTITIES, start=1):
+        enabled = flags.filter(F.coalesce(F.col(ENTITY_FLAG[entity]), F.lit(True))).select("tenant_id")
+        changes = _changes(entity, tables, snap).join(enabled, "tenant_id", "left_semi")
+        requests_of(_outbox(entity, changes, tables, snap), entity).write.mode("overwrite").parquet(f"{base}/step={step}")
+    return spark.read.parquet(base)
+
+
 def deliver_requests_job(spark: SparkSession, root: str) -> DataFrame:
-    """Dry-run delivery of this run's requests for every entity: the request log in send order."""
-    log, _ = sync_all(spark, root, fresh_dir(spark, "deliver-run"))
+    """Dry-run delivery of the current outbox: deletes, then inserts, then updates; one log row per request."""
+    run = fresh_dir(spark, "deliver-run")
+    replies = deliver(spark, write_outbox(spark, root, f"{run}/outbox"), record_only, f"{run}/replies")
     phase = F.when(F.col("method") == "DELETE", 1).when(F.col("method") == "POST", 2).otherwise(3)
-    return log.select("step", phase.alias("phase"), "tenant_id", "entity", "remoteId", "method", "uri", "payload", "request_key", "status")
+    return replies.select(phase.alias("phase"), "tenant_id", "entity", "remoteId", "action", "method", "uri", "payload", "request_key", "status")
