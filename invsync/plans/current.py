@@ -16,12 +16,27 @@ def stripped(col):
     return F.regexp_replace(col, STRIP, "")
 
 
-def current_customer_orders(orders: DataFrame) -> DataFrame:
+def _only(df: DataFrame, base: list[str], keep) -> DataFrame:
+    """Project before picking versions: the picked row is one struct, which
+    Catalyst cannot prune afterwards, so unused columns would be read."""
+    if keep is None:
+        return df
+    wanted = list(dict.fromkeys(base + list(keep)))
+    return df.select(*wanted)
+
+
+ORDER_BASE = ["tenant_id", "orderNumber", "_seq", "orderStatus", "orderDate", "changeDate"]
+PURCHASE_BASE = ["tenant_id", "purchaseNumber", "_seq", "status"]
+
+
+def current_customer_orders(orders: DataFrame, keep=None) -> DataFrame:
     """Latest version per (tenant_id, orderNumber) of valid keys, with parsed times.
 
     Adds ``status`` (trimmed, case kept), ``placed`` (orderDate) and ``changed``
-    (changeDate) as UTC instants.
+    (changeDate) as UTC instants. ``keep`` lists the other columns needed;
+    None keeps all.
     """
+    orders = _only(orders, ORDER_BASE, keep)
     cur = latest_versions(orders.filter(valid_key("orderNumber")), ["tenant_id", "orderNumber"])
     return cur.withColumns(
         {
@@ -32,8 +47,12 @@ def current_customer_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def current_purchase_orders(orders: DataFrame) -> DataFrame:
-    """Latest version per (tenant_id, purchaseNumber) of valid keys, status trimmed."""
+def current_purchase_orders(orders: DataFrame, keep=None) -> DataFrame:
+    """Latest version per (tenant_id, purchaseNumber) of valid keys, status trimmed.
+
+    ``keep`` lists the other columns needed; None keeps all.
+    """
+    orders = _only(orders, PURCHASE_BASE, keep)
     cur = latest_versions(orders.filter(valid_key("purchaseNumber")), ["tenant_id", "purchaseNumber"])
     return cur.withColumn("status", stripped(F.col("status")))
 

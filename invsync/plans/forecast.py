@@ -20,7 +20,7 @@ FINISHED = ("Cancelled", "Delivered", "Invoiced", "Completed", "FullyDelivered")
 
 def weekly_demand(orders: DataFrame) -> DataFrame:
     """Sold quantity per tenant, product and week (Monday) of ordering; freight and cancellations excluded."""
-    cur = current_customer_orders(orders).filter(F.col("placed").isNotNull() & F.coalesce(F.col("status") != "Cancelled", F.lit(True)))
+    cur = current_customer_orders(orders, ["order_rows"]).filter(F.col("placed").isNotNull() & F.coalesce(F.col("status") != "Cancelled", F.lit(True)))
     rows = cur.select("tenant_id", "placed", F.explode(parse_nested("order_rows", SELL_ROW)).alias("r"))
     rows = rows.filter(F.coalesce(F.col("r.supplyMode") != "Freight", F.lit(True)) & F.col("r.product.productNumber").isNotNull())
     return rows.groupBy(
@@ -109,7 +109,7 @@ def cancellation_risk(finished: DataFrame, open_orders: DataFrame, strength: flo
 
 
 def order_cancellation_risk(orders: DataFrame) -> DataFrame:
-    cur = _features(current_customer_orders(orders))
+    cur = _features(current_customer_orders(orders, ["customerNumber", "totalPrice", "order_rows"]))
     finished = cur.filter(F.col("status").isin(*FINISHED))
     still_open = cur.filter(~F.coalesce(F.col("status").isin(*FINISHED), F.lit(False)))
     return cancellation_risk(finished, still_open)

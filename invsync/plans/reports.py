@@ -30,7 +30,7 @@ def _zero(col):
 
 def daily_product_demand(orders: DataFrame) -> DataFrame:
     """Sold quantity and value per tenant, product and day of order, freight and cancellations excluded."""
-    cur = current_customer_orders(orders).filter(F.col("placed").isNotNull() & F.coalesce(F.col("status") != "Cancelled", F.lit(True)))
+    cur = current_customer_orders(orders, ["order_rows"]).filter(F.col("placed").isNotNull() & F.coalesce(F.col("status") != "Cancelled", F.lit(True)))
     rows = cur.select("tenant_id", "orderNumber", "placed", F.explode(parse_nested("order_rows", SELL_ROW)).alias("r"))
     rows = rows.filter(F.coalesce(F.col("r.supplyMode") != "Freight", F.lit(True)) & F.col("r.product.productNumber").isNotNull())
     qty = _zero("r.salesData.quantity")
@@ -43,7 +43,7 @@ def daily_product_demand(orders: DataFrame) -> DataFrame:
 
 def open_purchase_quantities(orders: DataFrame, marker: str = ECHO_MARKER) -> DataFrame:
     """Ordered, received and still open quantity per tenant and product over open purchase orders."""
-    cur = current_purchase_orders(orders).filter(
+    cur = current_purchase_orders(orders, ["externalOrderNumber", "reference", "rows"]).filter(
         F.col("status").isin(*OPEN_PURCHASE) & not_echo(marker, "externalOrderNumber", "reference")
     )
     rows = cur.select("tenant_id", "purchaseNumber", F.explode(parse_nested("rows", BUY_ROW)).alias("r"))
@@ -59,7 +59,7 @@ def open_purchase_quantities(orders: DataFrame, marker: str = ECHO_MARKER) -> Da
 
 def supplier_lead_time_actuals(orders: DataFrame, agreements: DataFrame) -> DataFrame:
     """Actual days from order creation to row receipt per agreement, beside the promised lead time."""
-    cur = current_purchase_orders(orders).withColumn("_created", parse_instant("createDate"))
+    cur = current_purchase_orders(orders, ["createDate", "supplierAgreementNumber", "rows"]).withColumn("_created", parse_instant("createDate"))
     cur = cur.filter(F.col("_created").isNotNull() & F.col("supplierAgreementNumber").isNotNull())
     rows = cur.select("tenant_id", "supplierAgreementNumber", "_created", F.explode(parse_nested("rows", BUY_ROW)).alias("r"))
     rows = rows.withColumn("_received", parse_instant("r.statusChangeDate"))
@@ -74,14 +74,14 @@ def supplier_lead_time_actuals(orders: DataFrame, agreements: DataFrame) -> Data
 
 def order_status_mix(orders: DataFrame) -> DataFrame:
     """Current sell orders and their value per tenant, month placed and status."""
-    cur = current_customer_orders(orders)
+    cur = current_customer_orders(orders, ["totalPrice"])
     return cur.groupBy("tenant_id", F.trunc(F.to_date("placed"), "month").alias("month"), "status").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(F.coalesce(F.col("totalPrice"), F.lit(0.0))).alias("value")
     )
 
 
 def customer_values(orders: DataFrame) -> DataFrame:
-    cur = current_customer_orders(orders).filter(
+    cur = current_customer_orders(orders, ["customerNumber", "totalPrice"]).filter(
         F.coalesce(F.col("status") != "Cancelled", F.lit(True)) & F.col("customerNumber").isNotNull()
     )
     return cur.groupBy("tenant_id", "customerNumber").agg(
@@ -97,7 +97,7 @@ def top_customers(orders: DataFrame, k: int = 10) -> DataFrame:
 
 def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers (HyperLogLog++) and exact orders per tenant and month."""
-    cur = current_customer_orders(orders).filter(F.col("placed").isNotNull() & F.col("customerNumber").isNotNull())
+    cur = current_customer_orders(orders, ["customerNumber"]).filter(F.col("placed").isNotNull() & F.col("customerNumber").isNotNull())
     return cur.groupBy("tenant_id", F.trunc(F.to_date("placed"), "month").alias("month")).agg(
         F.approx_count_distinct("customerNumber", rsd).alias("customers"), F.count(F.lit(1)).alias("orders")
     )
@@ -105,7 +105,7 @@ def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of current order value per tenant."""
-    cur = current_customer_orders(orders).filter(F.col("totalPrice").isNotNull() & ~F.isnan("totalPrice"))
+    cur = current_customer_orders(orders, ["totalPrice"]).filter(F.col("totalPrice").isNotNull() & ~F.isnan("totalPrice"))
     q = F.percentile_approx("totalPrice", [0.5, 0.9, 0.99], accuracy)
     agg = cur.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("tenant_id", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
@@ -157,13 +157,13 @@ def product_quality_report(products: DataFrame) -> DataFrame:
 
 def unknown_products_in_orders(customer_orders: DataFrame, purchase_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Product numbers that order rows name but the product stream never sent, per tenant and side."""
-    sell = current_customer_orders(customer_orders).select(
+    sell = current_customer_orders(customer_orders, ["order_rows"]).select(
         "tenant_id", F.col("orderNumber").alias("_order"), F.explode(parse_nested("order_rows", SELL_ROW)).alias("r")
     )
     sell = sell.filter(F.coalesce(F.col("r.supplyMode") != "Freight", F.lit(True))).select(
         "tenant_id", "_order", F.col("r.product.productNumber").alias("productNumber"), F.lit("sell").alias("source")
     )
-    buy = current_purchase_orders(purchase_orders).select(
+    buy = current_purchase_orders(purchase_orders, ["rows"]).select(
         "tenant_id", F.col("purchaseNumber").alias("_order"), F.explode(parse_nested("rows", BUY_ROW)).alias("r")
     )
     buy = buy.select("tenant_id", "_order", F.col("r.productNumber").alias("productNumber"), F.lit("buy").alias("source"))
@@ -177,7 +177,7 @@ def unknown_products_in_orders(customer_orders: DataFrame, purchase_orders: Data
 def products_without_supplier(products: DataFrame, links: DataFrame, agreements: DataFrame, settings: DataFrame) -> DataFrame:
     """Enabled products with no active link to an agreement the sync maps."""
     mapped = map_products(products, settings).filter(F.col("status") == "enabled")
-    cur = latest_versions(links, ["tenant_id", "productNumber", "supplierAgreementNumber"])
+    cur = latest_versions(links.select("tenant_id", "productNumber", "supplierAgreementNumber", "_seq", "inactive"), ["tenant_id", "productNumber", "supplierAgreementNumber"])
     known = map_suppliers(agreements).select("tenant_id", "supplierAgreementNumber", F.lit(True).alias("_known"))
     cur = cur.join(known, ["tenant_id", "supplierAgreementNumber"], "left")
     covered = F.coalesce(~is_true_text("inactive") & F.col("_known"), F.lit(False))
