@@ -80,11 +80,12 @@ def sync_all(
         changes = _changes(entity, tables, snap).join(enabled, "tenant_id", "left_semi").persist()
         requests = requests_of(_outbox(entity, changes, tables, snap), entity)
         replies = deliver(spark, requests, send, f"{run_dir}/replies/step={step}")
-        new_snap = apply_replies(snap, entity, changes, replies, as_of)
-        path = f"{run_dir}/snapshot/step={step}"
-        new_snap.write.mode("overwrite").parquet(path)
+        if replies.filter(F.col("status").isin(200, 201, 204, 404)).limit(1).count() > 0:
+            # Only a step with accepted replies changes the snapshot.
+            path = f"{run_dir}/snapshot/step={step}"
+            apply_replies(snap, entity, changes, replies, as_of).write.mode("overwrite").parquet(path)
+            snap = spark.read.schema(snap.schema).parquet(path)
         changes.unpersist()
-        snap = spark.read.schema(snap.schema).parquet(path)
         logs.append(replies.withColumn("step", F.lit(step)))
     log = logs[0]
     for part in logs[1:]:
