@@ -3,7 +3,7 @@
 import pytest
 
 from invsync.operators import results, settings
-from invsync.plans import operations, products, reconcile, reports, sell_orders, supplier_products, suppliers
+from invsync.plans import buy_orders, operations, products, reconcile, reports, sell_orders, supplier_products, suppliers
 from invsync.sources import triage
 from tests.compare import assert_same, duck
 
@@ -15,6 +15,14 @@ CASES = {
     "map_supplier_products": (supplier_products.map_supplier_products_job, supplier_products.MAP_SUPPLIER_PRODUCTS_SQL),
     "map_sell_orders": (sell_orders.map_sell_orders_job, sell_orders.MAP_SELL_ORDERS_SQL),
     "diff_sell_orders": (sell_orders.diff_sell_orders_job, sell_orders.DIFF_SELL_ORDERS_SQL),
+    "map_sell_order_lines": (sell_orders.map_sell_order_lines_job, sell_orders.MAP_SELL_ORDER_LINES_SQL),
+    "diff_supplier_products": (supplier_products.diff_supplier_products_job, supplier_products.DIFF_SUPPLIER_PRODUCTS_SQL),
+    "map_buy_orders": (buy_orders.map_buy_orders_job, buy_orders.MAP_BUY_ORDERS_SQL),
+    "map_buy_order_lines": (buy_orders.map_buy_order_lines_job, buy_orders.MAP_BUY_ORDER_LINES_SQL),
+    "map_receipt_lines": (buy_orders.map_receipt_lines_job, buy_orders.MAP_RECEIPT_LINES_SQL),
+    "diff_buy_orders": (buy_orders.diff_buy_orders_job, buy_orders.DIFF_BUY_ORDERS_SQL),
+    "diff_buy_order_lines": (buy_orders.diff_buy_order_lines_job, buy_orders.DIFF_BUY_ORDER_LINES_SQL),
+    "diff_receipt_lines": (buy_orders.diff_receipt_lines_job, buy_orders.DIFF_RECEIPT_LINES_SQL),
     "classify_results": (operations.classify_results_job, results.CLASSIFY_RESULTS_SQL),
     "commit_results": (operations.commit_results_job, results.COMMIT_RESULTS_SQL),
     "retry_queue": (operations.retry_queue_job, results.RETRY_QUEUE_SQL),
