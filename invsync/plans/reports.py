@@ -16,8 +16,8 @@ from invsync.operators.ranking import top_k
 from invsync.operators.settings import tenant_settings
 from invsync.operators.versions import distinct_copies, latest_versions
 from invsync.plans.current import current_customer_orders, current_purchase_orders, not_echo
-from invsync.plans.products import map_products
-from invsync.plans.suppliers import map_suppliers
+from invsync.plans.products import MAP_PRODUCTS_SQL, map_products
+from invsync.plans.suppliers import MAP_SUPPLIERS_SQL, map_suppliers
 from invsync.schemas import BUY_ROW, SELL_ROW, SOURCE_KEYS
 from invsync.sources.landed import read_landed
 
@@ -443,3 +443,128 @@ SELECT tenant_id, productNumber, _extracted_at AS valid_from,
        cost, lead(_extracted_at) OVER (PARTITION BY tenant_id, productNumber ORDER BY _seq) IS NULL AS is_current
 FROM p
 """
+
+
+def _reports_sql() -> dict[str, str]:
+    from invsync.plans.sql_parts import current, field, instant, json_objects, not_echo, num, readable, stripped, trunc_long, valid_key
+
+    cur_orders = f"SELECT *, {stripped('orderStatus')} AS st, {instant('orderDate')} AS placed FROM ({current('customer_orders', 'orderNumber')}) c"
+    cur_pos = f"SELECT *, {stripped('status')} AS st FROM ({current('purchase_orders', 'purchaseNumber')}) c"
+    out = {}
+    out["daily_product_demand"] = f"""
+WITH cur AS ({cur_orders}),
+o AS (SELECT tenant_id, orderNumber, placed, {json_objects('order_rows')} AS objs FROM cur
+      WHERE placed IS NOT NULL AND st IS DISTINCT FROM 'Cancelled'),
+r AS (SELECT tenant_id, orderNumber, placed, unnest(objs) AS e FROM o)
+SELECT tenant_id, json_extract_string(e, '$.product.productNumber') AS productNumber, CAST(placed AS DATE) AS day,
+       sum(coalesce({num('e', 'salesData.quantity')}, 0)) AS quantity,
+       sum(coalesce({num('e', 'salesData.quantity')}, 0) * coalesce({num('e', 'salesData.unitPrice')}, 0)) AS value,
+       count(DISTINCT orderNumber) AS orders
+FROM r WHERE {field('e', 'supplyMode')} IS DISTINCT FROM 'Freight' AND json_extract_string(e, '$.product.productNumber') IS NOT NULL
+GROUP BY ALL"""
+    q = num("e", "purchaseDataPurchaseUnit.quantity")
+    rq = num("e", "purchaseDataPurchaseUnit.receivedQuantity")
+    out["open_purchase_quantities"] = f"""
+WITH cur AS ({cur_pos}),
+o AS (SELECT tenant_id, purchaseNumber, {json_objects('rows')} AS objs FROM cur
+      WHERE st IN ('Ordered', 'PartiallyReceived') AND {not_echo('externalOrderNumber', 'reference')}),
+r AS (SELECT tenant_id, purchaseNumber, unnest(objs) AS e FROM o)
+SELECT tenant_id, {field('e', 'productNumber')} AS productNumber,
+       sum(coalesce({q}, 0)) AS ordered, sum(coalesce({rq}, 0)) AS received,
+       sum(greatest(0, coalesce({q}, 0) - coalesce({rq}, 0))) AS open, count(DISTINCT purchaseNumber) AS orders
+FROM r WHERE {field('e', 'productNumber')} IS NOT NULL GROUP BY ALL"""
+    out["supplier_lead_time_actuals"] = f"""
+WITH cur AS ({cur_pos}),
+o AS (SELECT tenant_id, supplierAgreementNumber, {instant('createDate')} AS created, {json_objects('rows')} AS objs FROM cur
+      WHERE {instant('createDate')} IS NOT NULL AND supplierAgreementNumber IS NOT NULL),
+r AS (SELECT tenant_id, supplierAgreementNumber, created, unnest(objs) AS e FROM o),
+d AS (SELECT tenant_id, supplierAgreementNumber,
+             (epoch_us({instant(field('e', 'statusChangeDate'))}) - epoch_us(created)) / 86400000000.0 AS days
+      FROM r WHERE {field('e', 'rowStatus')} = 'Received' AND {instant(field('e', 'statusChangeDate'))} IS NOT NULL),
+a AS (SELECT tenant_id, supplierAgreementNumber, count(*) AS received_rows, avg(days) AS avg_days, min(days) AS min_days, max(days) AS max_days
+      FROM d GROUP BY ALL),
+sup AS ({MAP_SUPPLIERS_SQL})
+SELECT a.*, sup.deliveryTime AS promised_days FROM a
+LEFT JOIN sup ON sup.tenant_id = a.tenant_id AND sup.remoteId = CAST(a.supplierAgreementNumber AS VARCHAR)"""
+    out["unknown_products_in_orders"] = f"""
+WITH so AS ({cur_orders}), po AS ({cur_pos}),
+rows AS (
+  SELECT tenant_id, orderNumber AS o, json_extract_string(e, '$.product.productNumber') AS productNumber, 'sell' AS source
+  FROM (SELECT tenant_id, orderNumber, unnest({json_objects('order_rows')}) AS e FROM so)
+  WHERE {field('e', 'supplyMode')} IS DISTINCT FROM 'Freight'
+  UNION ALL
+  SELECT tenant_id, purchaseNumber, {field('e', 'productNumber')}, 'buy'
+  FROM (SELECT tenant_id, purchaseNumber, unnest({json_objects('rows')}) AS e FROM po)
+)
+SELECT tenant_id, productNumber, source, count(*) AS rows, count(DISTINCT o) AS orders FROM rows r
+WHERE productNumber IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM products p WHERE p.tenant_id = r.tenant_id AND p.productNumber = r.productNumber)
+GROUP BY ALL"""
+    out["product_quality_report"] = f"""
+SELECT tenant_id, count(*) AS rows,
+       count(*) FILTER (WHERE NOT {valid_key('productNumber')}) AS bad_key,
+       count(*) FILTER (WHERE {instant('createDate')} IS NULL) AS bad_date,
+       count(*) FILTER (WHERE cost IS NULL OR isnan(cost) OR cost < 0 OR cost > 9999999.99) AS bad_cost,
+       count(*) FILTER (WHERE lower(enabled) NOT IN ('true', '1', 'yes', 'false', '0', 'no')) AS unknown_flag,
+       count(*) FILTER (WHERE warehouse_stock IS NULL OR NOT {readable('warehouse_stock')}) AS bad_stock,
+       count(*) FILTER (WHERE length(productName) > 255) AS long_name
+FROM (SELECT DISTINCT ON (_seq) * FROM products) GROUP BY tenant_id"""
+    def reasons(table, key, date, rows):
+        return f"""SELECT '{table}' AS source, _seq, tenant_id,
+       list_filter([CASE WHEN NOT {valid_key(key)} THEN 'bad_key' END,
+                    CASE WHEN {instant(date)} IS NULL THEN 'bad_date' END,
+                    CASE WHEN {rows} IS NULL OR NOT {readable(rows)} THEN 'bad_rows' END], lambda x: x IS NOT NULL) AS reasons
+FROM (SELECT DISTINCT ON (_seq) * FROM {table})"""
+    out["quarantine_invalid_source_rows"] = f"""
+SELECT * FROM ({reasons('customer_orders', 'orderNumber', 'orderDate', 'order_rows')}
+               UNION ALL {reasons('purchase_orders', 'purchaseNumber', 'createDate', 'rows')}) WHERE len(reasons) > 0"""
+    stock = f"""SELECT * FROM (SELECT *, {instant('changeDate')} AS changed FROM product_availability)
+WHERE productNumber IS NOT NULL AND warehouse IS NOT NULL AND changed IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tenant_id, productNumber, warehouse ORDER BY changed DESC, _seq DESC) = 1"""
+    out["warehouse_stock_totals"] = f"""
+SELECT tenant_id, warehouse, count(DISTINCT productNumber) AS products, sum(availableBalanceNow) AS available,
+       sum(blockedBalance) AS blocked, count(*) FILTER (WHERE availableBalanceNow < 0) AS negative
+FROM ({stock}) GROUP BY ALL"""
+    out["stock_vs_availability_drift"] = f"""
+WITH m AS ({MAP_PRODUCTS_SQL}),
+ts AS (
+  SELECT tenant_id, list_filter(list_transform(string_split(coalesce(warehouse_codes, ''), ','), lambda x: trim(x)), lambda x: x <> '') AS wh
+  FROM tenant_settings QUALIFY row_number() OVER (PARTITION BY tenant_id ORDER BY updated_at DESC, flow_id ASC) = 1
+),
+f AS (
+  SELECT s.tenant_id, s.productNumber, greatest(sum(coalesce({trunc_long('s.availableBalanceNow')}, 0)), 0) AS feed
+  FROM ({stock}) s LEFT JOIN ts USING (tenant_id)
+  WHERE len(coalesce(ts.wh, [])) = 0 OR list_contains(ts.wh, s.warehouse)
+  GROUP BY ALL
+)
+SELECT m.tenant_id, m.remoteId, m.stockLevel AS stock, f.feed, f.feed - m.stockLevel AS diff
+FROM m JOIN f ON f.tenant_id = m.tenant_id AND f.productNumber = m.remoteId WHERE f.feed <> m.stockLevel"""
+    out["products_without_supplier"] = f"""
+WITH m AS ({MAP_PRODUCTS_SQL}),
+l AS (SELECT * FROM product_supplier_agreements
+      QUALIFY row_number() OVER (PARTITION BY tenant_id, productNumber, supplierAgreementNumber ORDER BY _seq DESC) = 1),
+sup AS ({MAP_SUPPLIERS_SQL}),
+c AS (
+  SELECT l.tenant_id, l.productNumber, count(*) AS links,
+         bool_or(lower(coalesce(l.inactive, '')) <> 'true' AND sup.remoteId IS NOT NULL) AS covered
+  FROM l LEFT JOIN sup ON sup.tenant_id = l.tenant_id AND sup.remoteId = CAST(l.supplierAgreementNumber AS VARCHAR)
+  GROUP BY ALL
+)
+SELECT m.tenant_id, m.remoteId, m.name, coalesce(c.links, 0) AS links
+FROM m LEFT JOIN c ON c.tenant_id = m.tenant_id AND c.productNumber = m.remoteId
+WHERE m.status = 'enabled' AND NOT coalesce(c.covered, false)"""
+    return out
+
+
+
+_REPORT_SQL = _reports_sql()
+# DuckDB statements of the reports above, one per job.
+DAILY_PRODUCT_DEMAND_SQL = _REPORT_SQL["daily_product_demand"]
+OPEN_PURCHASE_QUANTITIES_SQL = _REPORT_SQL["open_purchase_quantities"]
+SUPPLIER_LEAD_TIME_ACTUALS_SQL = _REPORT_SQL["supplier_lead_time_actuals"]
+UNKNOWN_PRODUCTS_IN_ORDERS_SQL = _REPORT_SQL["unknown_products_in_orders"]
+PRODUCT_QUALITY_REPORT_SQL = _REPORT_SQL["product_quality_report"]
+QUARANTINE_INVALID_SOURCE_ROWS_SQL = _REPORT_SQL["quarantine_invalid_source_rows"]
+WAREHOUSE_STOCK_TOTALS_SQL = _REPORT_SQL["warehouse_stock_totals"]
+STOCK_VS_AVAILABILITY_DRIFT_SQL = _REPORT_SQL["stock_vs_availability_drift"]
+PRODUCTS_WITHOUT_SUPPLIER_SQL = _REPORT_SQL["products_without_supplier"]

@@ -37,6 +37,15 @@ CASES = {
     "latest_landed_versions": (reports.latest_landed_versions_job, reports.LATEST_LANDED_VERSIONS_SQL),
     "replayed_rows": (reports.replayed_rows_job, reports.REPLAYED_ROWS_SQL),
     "product_cost_history": (reports.product_cost_history_job, reports.PRODUCT_COST_HISTORY_SQL),
+    "daily_product_demand": (reports.daily_product_demand_job, reports.DAILY_PRODUCT_DEMAND_SQL),
+    "open_purchase_quantities": (reports.open_purchase_quantities_job, reports.OPEN_PURCHASE_QUANTITIES_SQL),
+    "supplier_lead_time_actuals": (reports.supplier_lead_time_actuals_job, reports.SUPPLIER_LEAD_TIME_ACTUALS_SQL),
+    "unknown_products_in_orders": (reports.unknown_products_in_orders_job, reports.UNKNOWN_PRODUCTS_IN_ORDERS_SQL),
+    "product_quality_report": (reports.product_quality_report_job, reports.PRODUCT_QUALITY_REPORT_SQL),
+    "quarantine_invalid_source_rows": (reports.quarantine_invalid_source_rows_job, reports.QUARANTINE_INVALID_SOURCE_ROWS_SQL),
+    "warehouse_stock_totals": (reports.warehouse_stock_totals_job, reports.WAREHOUSE_STOCK_TOTALS_SQL),
+    "stock_vs_availability_drift": (reports.stock_vs_availability_drift_job, reports.STOCK_VS_AVAILABILITY_DRIFT_SQL),
+    "products_without_supplier": (reports.products_without_supplier_job, reports.PRODUCTS_WITHOUT_SUPPLIER_SQL),
     "vanished_source_keys": (reconcile.vanished_source_keys, reconcile.VANISHED_SOURCE_KEYS_SQL),
     "unmatched_rows": (reconcile.unmatched_rows_job, reconcile.UNMATCHED_ROWS_SQL),
 }
