@@ -42,6 +42,8 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "item") and not hasattr(v, "tolist"):
         return _norm(v.item())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

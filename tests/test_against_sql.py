@@ -2,9 +2,9 @@
 
 import pytest
 
-from invsync.operators import results, settings
+from invsync.operators import bookmarks, results, settings
 from invsync.plans import buy_orders, operations, products, reconcile, reports, sell_orders, supplier_products, suppliers
-from invsync.sources import triage
+from invsync.sources import commerce, triage
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -46,6 +46,15 @@ CASES = {
     "warehouse_stock_totals": (reports.warehouse_stock_totals_job, reports.WAREHOUSE_STOCK_TOTALS_SQL),
     "stock_vs_availability_drift": (reports.stock_vs_availability_drift_job, reports.STOCK_VS_AVAILABILITY_DRIFT_SQL),
     "products_without_supplier": (reports.products_without_supplier_job, reports.PRODUCTS_WITHOUT_SUPPLIER_SQL),
+    "normalize_bookmarks": (operations.normalize_bookmarks_job, bookmarks.NORMALIZE_BOOKMARKS_SQL),
+    "incremental_filter": (operations.incremental_filter_job, bookmarks.INCREMENTAL_FILTER_SQL),
+    "advance_bookmarks": (operations.advance_bookmarks_job, bookmarks.ADVANCE_BOOKMARKS_SQL),
+    "extract_products_from_pages": (operations.extract_products_job, commerce.EXTRACT_PRODUCTS_SQL),
+    "extract_customer_orders_from_pages": (operations.extract_customer_orders_job, commerce.EXTRACT_CUSTOMER_ORDERS_SQL),
+    "extract_purchase_orders_from_pages": (operations.extract_purchase_orders_job, commerce.EXTRACT_PURCHASE_ORDERS_SQL),
+    "extract_availability_from_pages": (operations.extract_availability_job, commerce.EXTRACT_AVAILABILITY_SQL),
+    "extract_report_order_headers": (operations.extract_report_order_headers_job, commerce.EXTRACT_REPORT_ORDER_HEADERS_SQL),
+    "extract_report_order_rows": (operations.extract_report_order_rows_job, commerce.EXTRACT_REPORT_ORDER_ROWS_SQL),
     "vanished_source_keys": (reconcile.vanished_source_keys, reconcile.VANISHED_SOURCE_KEYS_SQL),
     "unmatched_rows": (reconcile.unmatched_rows_job, reconcile.UNMATCHED_ROWS_SQL),
 }
