@@ -97,3 +97,23 @@ last AS (
 )
 SELECT tenant_id, stream, context, page, attempts, status AS last_status FROM last WHERE label = 'refetch'"""
 )
+
+EXTRACT_STATS_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT ON (request_id) *, CAST(fetched_at AS DATE) AS day,
+         CASE WHEN json_valid(body) THEN body END AS jb FROM api_pages
+), k AS (
+  SELECT request_id, min(json_array_length(json_extract(jb, '$."' || key || '"'))) AS listed
+  FROM (SELECT request_id, jb, unnest(json_keys(jb)) AS key FROM p WHERE json_type(jb) = 'OBJECT')
+  WHERE (key = 'data' OR suffix(key, 'List')) AND json_type(json_extract(jb, '$."' || key || '"')) = 'ARRAY'
+  GROUP BY request_id
+), c AS (
+  SELECT p.*, CASE WHEN json_type(jb) = 'ARRAY' THEN json_array_length(jb)
+                   WHEN json_type(jb) = 'OBJECT' THEN coalesce(k.listed, 1)
+                   ELSE 0 END AS records
+  FROM p LEFT JOIN k USING (request_id)
+)
+SELECT stream, day, count(*) FILTER (WHERE status = 200) AS pages,
+       coalesce(sum(records) FILTER (WHERE status = 200), 0) AS records, count(*) FILTER (WHERE status <> 200) AS failed
+FROM c GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from invsync.operators import bookmarks, results, settings
 from invsync.plans import buy_orders, operations, products, reconcile, reports, sell_orders, supplier_products, suppliers
-from invsync.sources import commerce, triage
+from invsync.sources import commerce, platform, triage
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -55,6 +55,13 @@ CASES = {
     "extract_availability_from_pages": (operations.extract_availability_job, commerce.EXTRACT_AVAILABILITY_SQL),
     "extract_report_order_headers": (operations.extract_report_order_headers_job, commerce.EXTRACT_REPORT_ORDER_HEADERS_SQL),
     "extract_report_order_rows": (operations.extract_report_order_rows_job, commerce.EXTRACT_REPORT_ORDER_ROWS_SQL),
+    "extract_links_from_pages": (operations.extract_links_job, commerce.EXTRACT_LINKS_SQL),
+    "extract_tenants": (operations.extract_tenants_job, platform.EXTRACT_TENANTS_SQL),
+    "extract_jobs": (operations.extract_jobs_job, platform.EXTRACT_JOBS_SQL),
+    "job_failure_rates": (operations.job_failure_rates_job, platform.JOB_FAILURE_RATES_SQL),
+    "read_target_ids": (operations.read_target_ids_job, platform.READ_TARGET_IDS_SQL),
+    "extract_stats": (operations.extract_stats_job, triage.EXTRACT_STATS_SQL),
+    "reconcile_target_ids": (reconcile.reconcile_target_ids_job, reconcile.RECONCILE_TARGET_IDS_SQL),
     "vanished_source_keys": (reconcile.vanished_source_keys, reconcile.VANISHED_SOURCE_KEYS_SQL),
     "unmatched_rows": (reconcile.unmatched_rows_job, reconcile.UNMATCHED_ROWS_SQL),
 }
