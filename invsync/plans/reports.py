@@ -13,6 +13,7 @@ from invsync.functions.flags import KNOWN_FLAGS, is_true_text
 from invsync.functions.nested import readable_nested
 from invsync.functions.numbers import MONEY_MAX
 from invsync.operators.ranking import top_k
+from invsync.operators.sequences import DEFAULT_WIDTH, change_periods, earlier_max
 from invsync.operators.settings import tenant_settings
 from invsync.operators.versions import distinct_copies, latest_versions
 from invsync.plans.current import current_customer_orders, current_purchase_orders, not_echo
@@ -111,11 +112,11 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 1000) -> Dat
     return agg.select("tenant_id", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def late_versions(orders: DataFrame) -> DataFrame:
+def late_versions(orders: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Order versions that arrived after a version with a newer change time."""
-    rows = distinct_copies(orders).withColumn("_changed", parse_instant("changeDate")).filter(F.col("_changed").isNotNull())
-    earlier = Window.partitionBy("tenant_id", "orderNumber").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("newer_change", F.max("_changed").over(earlier))
+    rows = distinct_copies(orders.select("tenant_id", "orderNumber", "changeDate", "_seq"))
+    rows = rows.withColumn("_changed", parse_instant("changeDate")).filter(F.col("_changed").isNotNull())
+    rows = earlier_max(rows, ["tenant_id", "orderNumber"], "_changed", "newer_change", width=width)
     return rows.filter(F.col("newer_change") > F.col("_changed")).select(
         "_seq", "tenant_id", "orderNumber", F.col("_changed").alias("changeDate"), "newer_change"
     )
@@ -190,21 +191,12 @@ def products_without_supplier(products: DataFrame, links: DataFrame, agreements:
     )
 
 
-def product_cost_history(products: DataFrame) -> DataFrame:
+def product_cost_history(products: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Validity periods of each product's cost across landed versions."""
-    rows = distinct_copies(products.filter(valid_key("productNumber")))
-    key = ["tenant_id", "productNumber"]
-    by_arrival = Window.partitionBy(*key).orderBy("_seq")
-    prev = F.lag("cost").over(by_arrival)
-    first = F.row_number().over(by_arrival) == 1
-    starts = rows.withColumn("_start", first | ~F.col("cost").eqNullSafe(prev)).filter("_start")
-    nxt = F.lead("_extracted_at").over(Window.partitionBy(*key).orderBy("_seq"))
-    return starts.select(
-        *key,
-        F.col("_extracted_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        "cost",
-        nxt.isNull().alias("is_current"),
+    rows = distinct_copies(products.select("tenant_id", "productNumber", "cost", "_extracted_at", "_seq").filter(valid_key("productNumber")))
+    periods = change_periods(rows, ["tenant_id", "productNumber"], "cost", "_extracted_at", width=width)
+    return periods.select(
+        "tenant_id", "productNumber", "valid_from", "valid_to", "cost", F.col("valid_to").isNull().alias("is_current")
     )
 
 

@@ -75,3 +75,16 @@ def test_query_matches_sql(spark, data_dir, name, folder):
     root = os.path.join(data_dir, folder)
     job, sql = CASES[name]
     assert_same(job(spark, root), duck(root, sql))
+
+
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_blocked_scans_match_sql_for_any_block_width(spark, data_dir, width):
+    import os
+
+    from invsync.sources.landed import read_landed
+
+    root = os.path.join(data_dir, "odd")
+    late = reports.late_versions(read_landed(spark, root, "customer_orders"), width=width)
+    assert_same(late, duck(root, reports.LATE_VERSIONS_SQL))
+    history = reports.product_cost_history(read_landed(spark, root, "products"), width=width)
+    assert_same(history, duck(root, reports.PRODUCT_COST_HISTORY_SQL))
