@@ -15,7 +15,22 @@ def _iso(col: str) -> str:
     return f"strftime({col}, '%Y-%m-%dT%H:%M:%SZ')"
 
 
+def _withheld_sql(entity: str, diff_sql: str, map_sql: str, attributes: dict[str, str], required: tuple[str, ...], extra: str = "") -> str:
+    errors = ", ".join(f"CASE WHEN ({attributes[r]}) IS NULL THEN '{r}' END" for r in sorted(required))
+    return f"""
+WITH {extra}d AS ({diff_sql}),
+m AS ({map_sql}),
+j AS (SELECT d.action, m.* FROM d JOIN m USING (tenant_id, remoteId) WHERE d.action IN ('insert', 'update'))
+SELECT tenant_id, '{entity}' AS entity, remoteId, action, list_filter([{errors}], lambda x: x IS NOT NULL) AS errors
+FROM j WHERE len(list_filter([{errors}], lambda x: x IS NOT NULL)) > 0
+"""
+
+
+_SPECS = []
+
+
 def _outbox_sql(entity: str, diff_sql: str, map_sql: str, attributes: dict[str, str], required: tuple[str, ...], extra: str = "") -> str:
+    _SPECS.append((entity, diff_sql, map_sql, attributes, required, extra))
     attrs = ", ".join(f"'{k}', {v}" for k, v in {**attributes, "remoteDataSyncedToDate": f"'{AS_OF_TEXT}'"}.items())
     valid = " AND ".join(f"({attributes[r]}) IS NOT NULL" for r in required)
     return f"""
@@ -115,3 +130,7 @@ OUTBOX_RECEIPT_LINES_SQL = _outbox_sql(
     },
     ("occurred", "quantity", "buyOrderLineId"),
 )
+
+
+# DuckDB statement of the withheld rows of every entity, with the names of their missing fields.
+VALIDATE_PAYLOADS_SQL = " UNION ALL ".join(f"SELECT * FROM ({_withheld_sql(*spec)})" for spec in _SPECS)
