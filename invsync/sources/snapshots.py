@@ -36,6 +36,8 @@ def export_csv_snapshot(snapshot: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
