@@ -44,3 +44,29 @@ def test_cancellation_risk_learns_from_finished_orders(spark):
     risk = {r["orderNumber"]: r["risk"] for r in forecast.cancellation_risk(finished, open_orders).collect()}
     assert risk["n1"] > 0.8 > 0.2 > risk["n2"]
     assert 0.3 < risk["n3"] < 0.7
+
+
+def test_forecast_volume_on_held_out_weeks(spark, data_dir):
+    import datetime as dt
+
+    root = os.path.join(data_dir, "sf0.1")
+    weekly = forecast.weekly_demand(read_landed(spark, root, "customer_orders"))
+    last = weekly.agg(F.max("week")).first()[0]
+    cutoff = last - dt.timedelta(days=56)
+    train = weekly.filter(F.col("week") <= cutoff)
+    held_out = weekly.filter((F.col("week") > cutoff) & (F.col("week") <= cutoff + dt.timedelta(days=28)))
+    predicted = forecast.demand_forecast(train, horizon=4).groupBy().sum("forecast").first()[0]
+    actual = held_out.groupBy().sum("quantity").first()[0]
+    assert abs(predicted - actual) <= 0.25 * actual
+
+
+def test_risk_is_calibrated_on_held_out_orders(spark, data_dir):
+    from invsync.plans.current import current_customer_orders
+
+    root = os.path.join(data_dir, "sf0.1")
+    orders = current_customer_orders(read_landed(spark, root, "customer_orders"), ["customerNumber", "totalPrice", "order_rows"])
+    finished = forecast._features(orders).filter(F.col("status").isin(*forecast.FINISHED))
+    fold = F.pmod(F.xxhash64("orderNumber"), F.lit(5))
+    scored = forecast.cancellation_risk(finished.filter(fold != 0), finished.filter(fold == 0))
+    r = scored.agg(F.avg("risk").alias("predicted"), F.avg((F.col("status") == "Cancelled").cast("double")).alias("observed")).first()
+    assert abs(r["predicted"] - r["observed"]) <= 0.05
