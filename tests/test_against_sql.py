@@ -62,6 +62,7 @@ CASES = {
     "read_target_ids": (operations.read_target_ids_job, platform.READ_TARGET_IDS_SQL),
     "extract_stats": (operations.extract_stats_job, triage.EXTRACT_STATS_SQL),
     "reconcile_target_ids": (reconcile.reconcile_target_ids_job, reconcile.RECONCILE_TARGET_IDS_SQL),
+    "change_backlog": (reconcile.change_backlog, reconcile.CHANGE_BACKLOG_SQL),
     "vanished_source_keys": (reconcile.vanished_source_keys, reconcile.VANISHED_SOURCE_KEYS_SQL),
     "unmatched_rows": (reconcile.unmatched_rows_job, reconcile.UNMATCHED_ROWS_SQL),
 }
