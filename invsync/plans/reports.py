@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invsync import ECHO_MARKER
-from invsync.functions import clamp_money, num, parse_instant, parse_nested, trunc_long, valid_key
+from invsync.functions import num, parse_instant, parse_nested, trunc_long, valid_key
 from invsync.functions.flags import KNOWN_FLAGS, is_true_text
 from invsync.functions.nested import readable_nested
 from invsync.functions.numbers import MONEY_MAX

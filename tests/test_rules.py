@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from invsync.operators.bookmarks import normalize_bookmarks
 from invsync.operators.delivery import apply_replies
-from invsync.operators.diff import EXACT, MONEY, diff_snapshot
+from invsync.operators.diff import MONEY, diff_snapshot
 from invsync.operators.results import classify_results, commit_results
 from invsync.plans.supplier_products import map_supplier_products
 from invsync.plans.suppliers import map_suppliers
