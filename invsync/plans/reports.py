@@ -315,8 +315,9 @@ def product_cost_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_landed_products_job(spark: SparkSession, root: str) -> DataFrame:
-    from invsync.sources.landed import table_path
+    from invsync.sources.landed import table_path, use_utc
 
+    use_utc(spark)
     return conform(spark.read.parquet(table_path(root, "products")), PRODUCT_FIELDS)
 
 

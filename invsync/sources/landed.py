@@ -20,8 +20,19 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(LANDED[name])
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Every job states dates, months and rendered instants in UTC; with another
+    session zone, day and month buckets and the ``...Z`` texts would shift.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table from ``{root}/{name}.parquet`` with its declared schema."""
+    """One landed table from ``{root}/{name}.parquet`` with its declared schema (session pinned to UTC)."""
+    use_utc(spark)
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 

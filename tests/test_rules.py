@@ -146,3 +146,19 @@ def test_apply_replies_keeps_values_and_removes_deletes(spark):
     after = apply_replies(snapshot, "suppliers", changes, replies, "2026-01-01T00:00:00Z")
     got = sorted((r["entity"], r["remoteId"], r["target_id"], r["name"]) for r in after.collect())
     assert got == [("products", "a", 3, "P"), ("suppliers", "a", 1, "A2"), ("suppliers", "b", 2, "B"), ("suppliers", "c", 7, "C")]
+
+
+def test_jobs_state_dates_in_utc_whatever_the_session_zone(spark, data_dir):
+    import os
+
+    from invsync.plans import reports
+    from tests.compare import assert_same, duck
+
+    root = os.path.join(data_dir, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = reports.order_status_mix_job(spark, root)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert_same(df, duck(root, reports.ORDER_STATUS_MIX_SQL))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
