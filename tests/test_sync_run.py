@@ -44,3 +44,25 @@ def test_dry_run_commits_nothing(spark, data_dir):
     original = spark.read.parquet(os.path.join(root, "sync_snapshot.parquet"))
     assert snap.count() == original.count()
     assert snap.select("tenant_id", "entity", "remoteId", "target_id").exceptAll(original.select("tenant_id", "entity", "remoteId", "target_id")).count() == 0
+
+
+def fail_odd_inserts(batch: pd.DataFrame) -> pd.DataFrame:
+    """Test client: inserts whose request key ends in an odd hex digit fail with 500; the rest succeed."""
+    out = accept_all(batch)
+    odd = (out["method"] == "POST") & out["request_key"].map(lambda k: int(k[-1], 16) % 2 == 1)
+    out.loc[odd, "status"] = 500
+    out.loc[odd, "target_id"] = None
+    return out
+
+
+def test_failed_requests_are_resent_and_committed_ones_are_not(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    run = tempfile.mkdtemp(prefix="sync-retry-")
+    first, snap = sync.sync_all(spark, root, f"{run}/first", fail_odd_inserts)
+    product_posts = first.filter((F.col("entity") == "products") & (F.col("method") == "POST"))
+    failed = {r["remoteId"] for r in product_posts.filter(F.col("status") == 500).collect()}
+    done = {r["remoteId"] for r in product_posts.filter(F.col("status") == 201).collect()}
+    assert failed and done
+    second, _ = sync.sync_all(spark, root, f"{run}/second", accept_all, snapshot=snap)
+    resent = {r["remoteId"] for r in second.filter(F.col("entity") == "products").collect()}
+    assert resent == failed
