@@ -126,3 +126,52 @@ def job_failure_rates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def read_target_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return platform.read_target_ids(_t(spark, root, "api_pages"))
+
+
+# Landing: typed streams first, bookmarks after.
+
+LANDED_STREAMS = {
+    "products": (extract_products_job, "createDate"),
+    "customer_orders": (extract_customer_orders_job, "changeDate"),
+    "purchase_orders": (extract_purchase_orders_job, "createDate"),
+    "product_availability": (extract_availability_job, "changeDate"),
+    "product_supplier_agreements": (extract_links_job, None),
+}
+"""Streams extracted from pages, with the field each is bookmarked on (None: full table)."""
+
+
+def land_streams(spark: SparkSession, root: str, out_base: str) -> DataFrame:
+    """Write every extracted stream as a new version under ``out_base``, then its bookmarks.
+
+    Each stream goes to ``{out_base}/{stream}/v=N``; only after all writes
+    completed are the next bookmarks (greatest parseable replication value per
+    tenant, read back from what was written) written to
+    ``{out_base}/_bookmarks/v=N`` and returned. A failed run leaves the old
+    bookmarks in place, so the same pages are read again.
+    """
+    from functools import reduce
+
+    from pyspark.sql.types import StructType
+
+    from invsync.streaming.state import VersionedTable
+
+    marks = []
+    for stream, (job, key) in LANDED_STREAMS.items():
+        df = job(spark, root)
+        table = VersionedTable(spark, f"{out_base.rstrip('/')}/{stream}", df.schema)
+        done = table.versions()
+        version = (done[-1] + 1) if done else 1
+        table.write(df, version)
+        if key is not None:
+            written = spark.read.schema(df.schema).parquet(table.path_of(version))
+            marks.append(
+                written.groupBy("tenant_id").agg(F.max(parse_instant(key)).alias("replication_key_value")).select(
+                    "tenant_id", F.lit(stream).alias("stream"), F.lit(key).alias("replication_key"), "replication_key_value"
+                )
+            )
+    bookmarks = reduce(DataFrame.unionByName, marks)
+    table = VersionedTable(spark, f"{out_base.rstrip('/')}/_bookmarks", StructType.fromDDL("tenant_id string, stream string, replication_key string, replication_key_value timestamp"))
+    done = table.versions()
+    version = (done[-1] + 1) if done else 1
+    table.write(bookmarks, version)
+    return table.read()

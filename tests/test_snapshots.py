@@ -32,3 +32,24 @@ def test_snapshot_versions_and_csv_round_trip(spark, data_dir):
     exported = os.path.join(tempfile.mkdtemp(prefix="export-"), "snapshot.csv")
     export_csv_snapshot(snap, exported)
     assert_same(import_csv_snapshot(spark, exported), snap.toPandas())
+
+
+def test_land_streams_writes_streams_then_bookmarks(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from invsync.functions import parse_instant
+    from invsync.plans import operations
+
+    root = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="landed-")
+    marks = {(r["tenant_id"], r["stream"]): r["replication_key_value"] for r in operations.land_streams(spark, root, out).collect()}
+    for stream, (job, key) in operations.LANDED_STREAMS.items():
+        written = spark.read.parquet(os.path.join(out, stream, "v=000000000001"))
+        assert written.count() == job(spark, root).count()
+        if key:
+            for r in written.groupBy("tenant_id").agg(F.max(parse_instant(key)).alias("m")).collect():
+                assert marks[(r["tenant_id"], stream)] == r["m"]
+    # A second run lands a new version beside the first.
+    operations.land_streams(spark, root, out)
+    assert os.path.isdir(os.path.join(out, "products", "v=000000000002"))
+    assert os.path.isdir(os.path.join(out, "products", "v=000000000001"))
