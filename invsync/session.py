@@ -8,10 +8,10 @@ and no web UI.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,26 +49,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only a local session that leaves it unset (a test run) gets a fresh folder
     under the system temporary directory; a cluster session must name one.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="invsync-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared checkpoint location."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """The path of a new folder below the shared checkpoint location.
+
+    Only the path is made up here: Spark's writers create the folder through
+    the file system that the path names, never through the driver's own disk.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a result once to the shared checkpoint location and read it back.
+
+    Cuts the lineage of steps whose result several later steps read, and
+    survives the loss of the executors that computed it.
+    """
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
