@@ -235,10 +235,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component the document with the smallest id stays, once."""
     kept = near_duplicates(docs, id_column, text_column).filter("kept AND id IS NOT NULL").select("id", "text_key")
-    keyed = docs.withColumn("text_key", F.xxhash64(text_column))
-    named = keyed.join(kept, (keyed[id_column].cast("long") == kept["id"]) & (keyed["text_key"] == kept["text_key"]))
-    once = named.select(*[keyed[c] for c in keyed.columns]).dropDuplicates([id_column, "text_key"]).drop("text_key")
-    return once.unionByName(docs.filter(F.col(id_column).isNull()))
+    keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"), F.struct("*").alias("row"))
+    once = keyed.join(kept, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    return once.unionByName(keyed.filter("id IS NULL")).select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 #: The pool of values without a target.
 OTHERS = "(others)"
-#: Sources with a target of their own; smaller ones are pooled.
-MOST_SOURCES = 1000
+#: Sources, and languages, with a target of their own; those with fewer documents are pooled.
+MOST_VALUES = 1000
 #: Share of a value's tokens to this power gives its target: below 1, large sources give way to small ones.
 FLATTENING = 0.7
 #: Share of all tokens to draw.
@@ -109,36 +109,32 @@ def mixed(
     repeat exactly are drawn or left together.
     """
     spark = docs.sparkSession
-    names = [source_column, language_column]
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    named = docs.select(
+        F.struct(*[name for name in docs.columns if name != "mix"]).alias("row"),
+        F.coalesce(F.col(source_column).cast("string"), F.lit(OTHERS)).alias("source"),
+        F.coalesce(F.col(language_column).cast("string"), F.lit(OTHERS)).alias("lang"),
+        F.lower(text).alias("lowered"),
+    )
     if targets is None:
-        largest = docs.groupBy(F.col(source_column).cast("string").alias("value")).count().orderBy(F.desc("count"), "value").limit(MOST_SOURCES)
-        listed = [[row.value for row in largest.collect() if row.value is not None], None]
+        listed = [
+            [row[0] for row in named.groupBy(name).count().orderBy(F.desc("count"), name).limit(MOST_VALUES).collect()] for name in ("source", "lang")
+        ]
     else:
         listed = [list(target) for target in targets[:2]]
-    lowered = docs.select("*", F.lower(F.coalesce(F.col(text_column).cast("string"), F.lit(""))).alias("lowered"))
-    own = [F.coalesce(F.col(name).cast("string"), F.lit(OTHERS)) for name in names]
-    if listed[1] is None:
-        largest = docs.groupBy(F.col(language_column).cast("string").alias("value")).count().orderBy(F.desc("count"), "value").limit(MOST_SOURCES)
-        listed[1] = [row.value for row in largest.collect() if row.value is not None]
-    pooled = [F.when(value.isin(some), value).otherwise(OTHERS) for value, some in zip(own, listed)]
-    cell = F.struct(pooled[0].alias("source"), pooled[1].alias("lang"), topic_of("lowered").alias("topic"), F.regexp_count("lowered", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"))
-    described = lowered.select(*docs.columns, cell.alias("mix"))
-
-    rows = described.groupBy("mix.source", "mix.lang", "mix.topic").agg(F.sum("mix.tokens").alias("tokens")).collect()
-    cells = sorted(tuple(row) for row in rows)
+    pooled = [F.when(F.col(name).isin(some), F.col(name)).otherwise(OTHERS).alias(name) for name, some in zip(("source", "lang"), listed)]
+    words = F.regexp_count("lowered", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens")
+    described = named.select("row", *pooled, topic_of("lowered").alias("topic"), words)
+
+    cells = sorted(tuple(row) for row in described.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")).collect())
     weights = fitted_weights(cells, targets or [flattened_targets(cells, k) for k in range(3)])
     chance = probabilities(np.array([c[-1] for c in cells], float), weights, keep)
     table = [(*c[:3], float(w), float(p)) for c, w, p in zip(cells, weights, chance)]
-    table = spark.createDataFrame(table, "cell_source string, cell_lang string, cell_topic string, cell_weight double, cell_probability double")
-    same = (F.col("mix.source") == F.col("cell_source")) & (F.col("mix.lang") == F.col("cell_lang")) & (F.col("mix.topic") == F.col("cell_topic"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns]), 11) / F.lit(float(2**53))
+    table = spark.createDataFrame(table, "source string, lang string, topic string, weight double, probability double")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row"), 11) / F.lit(float(2**53))
     # The table has one row for each cell, so its size is bounded by the targets.
-    return described.join(F.broadcast(table), same).select(
-        *docs.columns,
-        F.struct(
-            "mix.topic", "mix.tokens", F.col("cell_weight").alias("weight"), F.col("cell_probability").alias("probability"),
-            (draw < F.col("cell_probability")).alias("drawn"),
-        ).alias("mix"),
+    return described.join(F.broadcast(table), ["source", "lang", "topic"]).select(
+        "row.*", F.struct("topic", "tokens", "weight", "probability", (draw < F.col("probability")).alias("drawn")).alias("mix")
     )
 
 

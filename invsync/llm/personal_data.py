@@ -159,7 +159,7 @@ def with_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     model, threshold = fitted_proposals(docs.sparkSession)
     rest = [name for name in docs.columns if name not in ("plain", "spans")]
     order = "array('" + "','".join(KINDS) + "')"
-    found = docs.select(*rest, F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("searched"))
+    found = docs.select(F.struct(*rest).alias("row"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("searched"))
     # Most texts lack the one character that these patterns need.
     found = _located(found, "found", list(_PATTERNS.items()), "searched", {"email": "@", "phone": "+"})
     checks = " OR ".join(f"x.kind = '{kind}' AND {check}" for kind, check in _CHECKS.items())
@@ -174,24 +174,25 @@ def with_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         f"transform(filter(proposals, x -> NOT exists(proposals, y -> y.start < x.end AND x.start < y.end AND {better})), x -> struct(x.kind, x.start, x.end))"
     )
     by_kind = f"transform(array_sort(transform(array_distinct(added), x -> struct(array_position({order}, x.kind) AS k, x.start, x.end, x.kind))), x -> struct(x.kind, x.start, x.end))"
-    return found.select(*rest, "plain", F.when(F.size("proposals") > 0, F.concat("plain", added)).otherwise(F.col("plain")).alias("added")).select(
-        *rest, "plain", F.when(F.size("added") > F.size("plain"), F.expr(by_kind)).otherwise(F.col("added")).alias("spans")
+    return found.select("row", "plain", F.when(F.size("proposals") > 0, F.concat("plain", added)).otherwise(F.col("plain")).alias("added")).select(
+        "row.*", "plain", F.when(F.size("added") > F.size("plain"), F.expr(by_kind)).otherwise(F.col("added")).alias("spans")
     )
 
 
 def masked(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, as ``[email]``; overlapping spans become one."""
-    marked = with_personal_data(docs, text_column)
-    parts = f"""
+    parts = """
         concat(
           array_join(transform(ordered, (x, i) -> concat(
-            substring({text_column}, reached[i] + 1, greatest(0, x.start - reached[i])),
+            substring(text, reached[i] + 1, greatest(0, x.start - reached[i])),
             CASE WHEN x.start >= reached[i] THEN concat('[', x.kind, ']') ELSE '' END)), ''),
-          substring({text_column}, reached[size(ordered)] + 1))"""
+          substring(text, reached[size(ordered)] + 1))"""
+    named = docs.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("text"))
+    marked = with_personal_data(named, "text")
     marked = marked.withColumn("ordered", F.expr("array_sort(transform(spans, x -> struct(x.start, x.end, x.kind)))"))
     marked = marked.withColumn("reached", F.expr("transform(sequence(0, size(ordered)), i -> coalesce(array_max(transform(slice(ordered, 1, i), x -> x.end)), 0))"))
-    text = F.when(F.size("spans") > 0, F.expr(parts)).otherwise(F.col(text_column)).alias(text_column)
-    return marked.select(*[text if name == text_column else F.col(name) for name in docs.columns])
+    text = F.when(F.size("spans") > 0, F.expr(parts)).otherwise(F.col("text")).alias(text_column)
+    return marked.select(*[text if name == text_column else F.col(f"row.`{name}`") for name in docs.columns])
 
 
 def _listed(column: str) -> Column:
