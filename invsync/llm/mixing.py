@@ -58,6 +58,8 @@ def fitted_weights(cells: list, targets: list[dict[str, float]], rounds: int = 2
 
     Targets of values without tokens are left out and the others scaled up.
     """
+    if not cells:
+        return np.zeros(0)
     tokens = np.array([cell[-1] for cell in cells], float)
     fitted = tokens / max(tokens.sum(), 1)
     places = []

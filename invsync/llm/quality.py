@@ -44,7 +44,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         def per_text(flags: np.ndarray) -> np.ndarray:
             return np.bincount(owner, flags, last - first) / np.maximum(counts, 1)
 
-        sums = [np.concatenate(([0], np.cumsum(kind[part], dtype=np.int64))) for kind in _KINDS]
+        sums = [np.concatenate(([0], np.cumsum(kind[part], dtype=np.int32))) for kind in _KINDS]
         shares = [(total[own[1:]] - total[own[:-1]]) / size for total in sums]
         again = np.zeros(len(hashes), bool)
         again[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
@@ -88,13 +88,14 @@ def scored_quality(docs: DataFrame, model: AdditiveModel, text_column: str = "te
     """
     kept = [name for name in docs.columns if name != "quality_score"]
 
+    at = kept.index(text_column)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(model.scores(text_features(batch.column(batch.num_columns - 1))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*kept, "quality_score"])
+            scores = pa.array(model.scores(text_features(batch.column(at))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*kept, "quality_score"])
 
-    source = docs.select(*kept, F.col(text_column).cast("string").alias("scored_text"))
-    return source.mapInArrow(score, docs.select(*kept).schema.add("quality_score", "double"))
+    return docs.select(*kept).mapInArrow(score, docs.select(*kept).schema.add("quality_score", "double"))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
