@@ -116,7 +116,7 @@ def _top(rows: DataFrame, k: int) -> DataFrame:
 
 def _calibrated_visits(indexed: DataFrame, queries: DataFrame, tree: KMeansTree, k: int) -> int:
     """The fewest leaves that hold the wanted share of the true neighbours of some queries."""
-    some = queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).select("id", "vector").toPandas()
+    some = queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES).select("id", "vector").toArrow().to_pandas()
     if some.empty:
         return 1
     vectors, ids = matrix(some["vector"]), some["id"].to_numpy()
@@ -133,7 +133,7 @@ def _calibrated_visits(indexed: DataFrame, queries: DataFrame, tree: KMeansTree,
         if best is not None:
             yield best
 
-    true = _top(indexed.select("id", "leaf", "vector").mapInPandas(compared, "query_id long, vec_id long, score double, leaf long"), k).toPandas()
+    true = _top(indexed.select("id", "leaf", "vector").mapInPandas(compared, "query_id long, vec_id long, score double, leaf long"), k).toArrow().to_pandas()
     if true.empty:
         return 1
     place = {}
@@ -164,7 +164,7 @@ def nearest_neighbours(
         return empty
     vectors = vectors.filter(F.size("vector") == length[0])
     asked = usable_vectors(queries, id_column, vector_column).filter(F.size("vector") == length[0])
-    tree = KMeansTree(matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]))
+    tree = KMeansTree(matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow().to_pandas()["vector"]))
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -127,7 +127,7 @@ def _features() -> Column:
 def fitted_proposals(spark: SparkSession) -> tuple[AdditiveModel, float]:
     """The trees, and the least score at which proposals reach the wanted precision."""
     examples = spark.createDataFrame(_examples(), "text string, personal double")
-    rows = _located(examples, "proposals", _PROPOSALS, "text").select("personal", F.explode(_features()).alias("x")).select("personal", "x.features").toPandas()
+    rows = _located(examples, "proposals", _PROPOSALS, "text").select("personal", F.explode(_features()).alias("x")).select("personal", "x.features").toArrow().to_pandas()
     features, personal = np.stack(rows["features"].to_list()), rows["personal"].to_numpy()
     fitting = np.arange(len(rows)) % 3 > 0
     model = AdditiveModel(features[fitting], personal[fitting], rounds=60)

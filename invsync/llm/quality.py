@@ -76,7 +76,7 @@ def fitted_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     # The sample has at most ``sample`` rows of two numbers.
     texts = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("labelled")).select(F.col("quality").cast("double"), F.col(text_column).cast("string"))
-    rows = texts.mapInArrow(described, "quality double, features array<double>").orderBy(F.xxhash64("features"), "quality").limit(2 * sample).toPandas()
+    rows = texts.mapInArrow(described, "quality double, features array<double>").orderBy(F.xxhash64("features"), "quality").limit(2 * sample).toArrow().to_pandas()
     features = np.stack(rows["features"].to_list()) if len(rows) else np.zeros((0, 12))
     return AdditiveModel(features, rows["quality"].to_numpy(float))
 
