@@ -16,10 +16,12 @@ def _c(col: Column | str) -> Column:
 def parse_instant(col: Column | str) -> Column:
     """ISO text with offset (or ``Z``; none means UTC) to a UTC timestamp.
 
-    Unparsable text, impossible dates and years outside 1678-2261 give null.
+    Unparsable text, text without a full date, impossible dates and years outside 1678-2261 give null.
     Requires the session time zone to be UTC.
     """
-    ts = F.try_to_timestamp(_c(col))
+    text = _c(col)
+    # A time of day or a year alone would be completed with today's date or 1 January.
+    ts = F.when(text.cast("string").rlike(r"^\s*[+]?[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}"), F.try_to_timestamp(text))
     year = F.year(ts)
     return F.when((year >= MIN_YEAR) & (year <= MAX_YEAR), ts)
 

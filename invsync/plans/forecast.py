@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invsync import AS_OF
 from invsync.functions import num, parse_nested
 from invsync.plans.current import current_customer_orders
 from invsync.schemas import SELL_ROW
@@ -28,16 +29,16 @@ def weekly_demand(orders: DataFrame) -> DataFrame:
     ).agg(F.sum(F.coalesce(num("r.salesData.quantity"), F.lit(0.0))).alias("quantity"))
 
 
-def demand_forecast(weekly: DataFrame, alpha: float = 0.3, horizon: int = 4) -> DataFrame:
+def demand_forecast(weekly: DataFrame, alpha: float = 0.3, horizon: int = 4, as_of: str = AS_OF) -> DataFrame:
     """Exponentially weighted weekly demand per product, projected ``horizon`` weeks ahead.
 
     The level is sum(alpha * (1 - alpha)^age * quantity) over observed weeks,
-    age counted back from the tenant's last week; weeks without sales add 0,
+    age counted back from the week of ``as_of``, after which orders are
+    ignored (a mistyped year would move the forecast); weeks without sales add 0,
     so no week grid is built. Dividing by 1 - (1 - alpha)^n, n being the
     weeks since the product's first sale, removes the bias of a short history.
     """
-    last = weekly.groupBy("tenant_id").agg(F.max("week").alias("_last"))
-    w = weekly.join(last, "tenant_id")
+    w = weekly.withColumn("_last", F.to_date(F.date_trunc("week", F.lit(as_of).cast("timestamp")))).filter(F.col("week") <= F.col("_last"))
     age = (F.datediff("_last", "week") / 7).cast("double")
     decay = F.lit(1.0 - alpha)
     per_product = w.groupBy("tenant_id", "productNumber", "_last").agg(
@@ -65,8 +66,8 @@ def demand_forecast(weekly: DataFrame, alpha: float = 0.3, horizon: int = 4) ->
 
 
 def _band(col):
-    """Order value band: floor(log2(value + 1)), null for missing values."""
-    return F.floor(F.log2(F.greatest(col, F.lit(0.0)) + 1)).cast("int")
+    """Whole part of log2(value + 1); null for missing and infinite values."""
+    return F.when(col.isNotNull(), F.log2(F.greatest(col, F.lit(0.0)) + 1).try_cast("int"))
 
 
 def _features(orders: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def _features(orders: DataFrame) -> DataFrame:
         "status",
         F.coalesce("customerNumber", F.lit("")).alias("customer"),
         _band(F.col("totalPrice")).alias("value_band"),
-        F.least(rows, F.lit(10)).alias("row_band"),
+        _band(rows.cast("double")).alias("row_band"),
     )
 
 

@@ -14,10 +14,9 @@ def test_forecast_equals_brute_force(spark, data_dir):
     weekly = forecast.weekly_demand(read_landed(spark, root, "customer_orders"))
     got = forecast.demand_forecast(weekly, alpha=0.3, horizon=2).filter(F.col("horizon") == 1).toPandas()
     w = weekly.toPandas()
-    last = w.groupby("tenant_id")["week"].max()
     expected = {}
     for (tenant, product), g in w.groupby(["tenant_id", "productNumber"]):
-        end = pd.Timestamp(last[tenant])
+        end = pd.Timestamp("2025-12-29")
         series = {pd.Timestamp(k): v for k, v in zip(g["week"], g["quantity"])}
         start = min(series)
         weeks = pd.date_range(start, end, freq="7D")
@@ -55,7 +54,7 @@ def test_forecast_volume_on_held_out_weeks(spark, data_dir):
     cutoff = last - dt.timedelta(days=56)
     train = weekly.filter(F.col("week") <= cutoff)
     held_out = weekly.filter((F.col("week") > cutoff) & (F.col("week") <= cutoff + dt.timedelta(days=28)))
-    predicted = forecast.demand_forecast(train, horizon=4).groupBy().sum("forecast").first()[0]
+    predicted = forecast.demand_forecast(train, horizon=4, as_of=str(cutoff)).groupBy().sum("forecast").first()[0]
     actual = held_out.groupBy().sum("quantity").first()[0]
     assert abs(predicted - actual) <= 0.25 * actual
 
