@@ -24,6 +24,9 @@ LANDED = {
         "customsLeadTime double, paymentTerms string, deliveryMethod string, incoterms string, "
         "validFrom string, validTo string, " + LANDING
     ),
+    "product_compositions": (
+        "tenant_id string, composedProductNumber string, partProductNumber string, partQuantity double, " + LANDING
+    ),
     "product_supplier_agreements": (
         "tenant_id string, productNumber string, supplierAgreementNumber bigint, "
         "supplierAgreementName string, supplierName string, supplierProductNumber string, "
