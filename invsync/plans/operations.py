@@ -140,14 +140,15 @@ LANDED_STREAMS = {
 """Streams extracted from pages, with the field each is bookmarked on (None: full table)."""
 
 
-def land_streams(spark: SparkSession, root: str, out_base: str) -> DataFrame:
+def land_streams(spark: SparkSession, root: str, out_base: str, pending: DataFrame | None = None) -> DataFrame:
     """Write every extracted stream as a new version under ``out_base``, then its bookmarks.
 
     Each stream goes to ``{out_base}/{stream}/v=N``; only after all writes
-    completed are the next bookmarks (greatest parseable replication value per
-    tenant, read back from what was written) written to
-    ``{out_base}/_bookmarks/v=N`` and returned. A failed run leaves the old
-    bookmarks in place, so the same pages are read again.
+    completed are the next bookmarks (the greatest parseable replication value per
+    tenant, read back from what was written, unless the last run's is later)
+    written to ``{out_base}/_bookmarks/v=N`` and returned. A failed run leaves the
+    old bookmarks in place, so the same pages are read again. ``pending`` lists
+    the ``tenant_id, stream`` whose bookmarks wait for a retry.
     """
     from functools import reduce
 
@@ -169,9 +170,8 @@ def land_streams(spark: SparkSession, root: str, out_base: str) -> DataFrame:
                     "tenant_id", F.lit(stream).alias("stream"), F.lit(key).alias("replication_key"), "replication_key_value"
                 )
             )
-    bookmarks = reduce(DataFrame.unionByName, marks)
     table = VersionedTable(spark, f"{out_base.rstrip('/')}/_bookmarks", StructType.fromDDL("tenant_id string, stream string, replication_key string, replication_key_value timestamp"))
     done = table.versions()
     version = (done[-1] + 1) if done else 1
-    table.write(bookmarks, version)
+    table.write(bookmarks.merged_bookmarks(table.read(), reduce(DataFrame.unionByName, marks), pending), version)
     return table.read()

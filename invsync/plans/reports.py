@@ -42,13 +42,18 @@ def daily_product_demand(orders: DataFrame) -> DataFrame:
     )
 
 
-def open_purchase_quantities(orders: DataFrame, marker: str = ECHO_MARKER) -> DataFrame:
-    """Ordered, received and still open quantity per tenant and product over open purchase orders."""
+def open_purchase_rows(orders: DataFrame, marker: str = ECHO_MARKER) -> DataFrame:
+    """Rows ``r`` with a product of open purchase orders that the target did not create."""
     cur = current_purchase_orders(orders, ["externalOrderNumber", "reference", "rows"]).filter(
         F.col("status").isin(*OPEN_PURCHASE) & not_echo(marker, "externalOrderNumber", "reference")
     )
     rows = cur.select("tenant_id", "purchaseNumber", F.explode(parse_nested("rows", BUY_ROW)).alias("r"))
-    rows = rows.filter(F.col("r.productNumber").isNotNull())
+    return rows.filter(F.col("r.productNumber").isNotNull())
+
+
+def open_purchase_quantities(orders: DataFrame, marker: str = ECHO_MARKER) -> DataFrame:
+    """Ordered, received and still open quantity per tenant and product over open purchase orders."""
+    rows = open_purchase_rows(orders, marker)
     q, rq = _zero("r.purchaseDataPurchaseUnit.quantity"), _zero("r.purchaseDataPurchaseUnit.receivedQuantity")
     return rows.groupBy("tenant_id", F.col("r.productNumber").alias("productNumber")).agg(
         F.sum(q).alias("ordered"),
@@ -123,8 +128,9 @@ def late_versions(orders: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
 
 
 def latest_landed_versions(orders: DataFrame) -> DataFrame:
-    """Last arrived version of every order (null and blank keys included), whole rows."""
-    cur = latest_versions(orders, ["tenant_id", "orderNumber"], count_versions=True)
+    """Last arrived version of every order (null and blank keys included)."""
+    needed = orders.select("tenant_id", "orderNumber", "orderStatus", "changeDate", "totalPrice", "_seq")
+    cur = latest_versions(needed, ["tenant_id", "orderNumber"], count_versions=True)
     return cur.select("tenant_id", "orderNumber", "orderStatus", "changeDate", "totalPrice", "_seq", "versions")
 
 
@@ -143,17 +149,18 @@ def replayed_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 def product_quality_report(products: DataFrame) -> DataFrame:
     """Per tenant, distinct product records carrying each kind of bad value."""
-    rows = distinct_copies(products)
     cost = F.col("cost")
-    return rows.groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~valid_key("productNumber")).alias("bad_key"),
-        F.count_if(parse_instant("createDate").isNull()).alias("bad_date"),
-        F.count_if(cost.isNull() | F.isnan(cost) | (cost < 0) | (cost > MONEY_MAX)).alias("bad_cost"),
-        F.count_if(~F.lower("enabled").isin(*KNOWN_FLAGS)).alias("unknown_flag"),
-        F.count_if(F.col("warehouse_stock").isNull() | ~readable_nested("warehouse_stock")).alias("bad_stock"),
-        F.count_if(F.length("productName") > 255).alias("long_name"),
-    )
+    flags = {
+        "bad_key": ~valid_key("productNumber"),
+        "bad_date": parse_instant("createDate").isNull(),
+        "bad_cost": cost.isNull() | F.isnan(cost) | (cost < 0) | (cost > MONEY_MAX),
+        "unknown_flag": ~F.lower("enabled").isin(*KNOWN_FLAGS),
+        "bad_stock": F.col("warehouse_stock").isNull() | ~readable_nested("warehouse_stock"),
+        "long_name": F.length("productName") > 255,
+    }
+    # Copies are removed from the short flags, not from whole records.
+    rows = distinct_copies(products.select("_seq", "tenant_id", *[flag.alias(name) for name, flag in flags.items()]))
+    return rows.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(name).alias(name) for name in flags])
 
 
 def unknown_products_in_orders(customer_orders: DataFrame, purchase_orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -238,15 +245,14 @@ def quarantine_reasons(df: DataFrame, key: str, date: str, rows: str, source: st
             F.when(F.col(rows).isNull() | ~readable_nested(rows), F.lit("bad_rows")),
         )
     )
-    return distinct_copies(df).select(F.lit(source).alias("source"), "_seq", "tenant_id", reasons.alias("reasons"))
+    return distinct_copies(df.select(F.lit(source).alias("source"), "_seq", "tenant_id", reasons.alias("reasons")).filter(F.size("reasons") > 0))
 
 
 def quarantine_invalid_source_rows(customer_orders: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """Landed order rows the sync cannot use, with every reason."""
-    both = quarantine_reasons(customer_orders, "orderNumber", "orderDate", "order_rows", "customer_orders").unionByName(
+    return quarantine_reasons(customer_orders, "orderNumber", "orderDate", "order_rows", "customer_orders").unionByName(
         quarantine_reasons(purchase_orders, "purchaseNumber", "createDate", "rows", "purchase_orders")
     )
-    return both.filter(F.size("reasons") > 0)
 
 
 # Jobs over a folder of landed tables.
@@ -331,7 +337,7 @@ def warehouse_stock_totals(feed: DataFrame) -> DataFrame:
 
     cur = current_stock(feed)
     return cur.groupBy("tenant_id", "warehouse").agg(
-        F.count_distinct("productNumber").alias("products"),
+        F.count(F.lit(1)).alias("products"),
         F.sum("availableBalanceNow").alias("available"),
         F.sum("blockedBalance").alias("blocked"),
         F.count_if(F.col("availableBalanceNow") < 0).alias("negative"),

@@ -3,17 +3,20 @@
 Entities run in dependency order. Each one is mapped against the snapshot as
 left by the previous entity's commit, so a child sees the target ids its
 parents received moments before. Per entity: map, diff, validate, build the
-outbox, deliver, commit. The snapshot is written to a new folder after every
-entity; the previous one stays readable until that write completes.
+outbox, deliver, commit. A commit writes the entity's own rows to a new folder;
+those of other entities are read where they are.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invsync import AS_OF
-from invsync.operators.delivery import Sender, apply_replies, deliver, record_only, requests_of
+from invsync.operators.delivery import Sender, accepted, apply_replies, deliver, record_only, requests_of
+from invsync.operators.outbox import SENDABLE
 from invsync.operators.settings import tenant_settings
 from invsync.plans import buy_orders, products, sell_orders, supplier_products, suppliers
 from invsync.schemas import ENTITIES, ENTITY_FLAG
@@ -57,6 +60,20 @@ def _outbox(entity: str, changes: DataFrame, tables: dict[str, DataFrame], snaps
     return buy_orders.outbox_receipt_lines(changes, settings)
 
 
+def _withheld(entity: str, changes: DataFrame, tables: dict[str, DataFrame], snapshot: DataFrame) -> DataFrame:
+    if entity == "sellOrders":
+        return sell_orders.withheld_sell_orders(changes, sell_orders.map_sell_order_lines(tables["customer_orders"], snapshot))
+    checks = {
+        "products": products.withheld_products,
+        "suppliers": suppliers.withheld_suppliers,
+        "supplierProducts": supplier_products.withheld_supplier_products,
+        "buyOrders": buy_orders.withheld_buy_orders,
+        "buyOrderLines": buy_orders.withheld_buy_order_lines,
+        "receiptLines": buy_orders.withheld_receipt_lines,
+    }
+    return checks[entity](changes)
+
+
 def sync_all(
     spark: SparkSession,
     root: str,
@@ -68,23 +85,25 @@ def sync_all(
     """Run the sync for every enabled entity; returns (replies, final snapshot).
 
     ``root`` holds the landed tables; ``run_dir`` is a new folder for this
-    run's replies and snapshots.
+    run's replies, committed rows and, below ``withheld``, the changes that lack
+    a required field, with their errors.
     """
     names = ["products", "supplier_agreements", "product_supplier_agreements", "customer_orders", "purchase_orders", "tenant_settings"]
     tables = {n: read_landed(spark, root, n) for n in names}
-    snap = snapshot if snapshot is not None else read_landed(spark, root, "sync_snapshot")
+    start = snap = snapshot if snapshot is not None else read_landed(spark, root, "sync_snapshot")
     flags = tenant_settings(tables["tenant_settings"])
-    logs = []
+    logs, committed = [], {}
     for step, entity in enumerate(ENTITIES, start=1):
         enabled = flags.filter(F.coalesce(F.col(ENTITY_FLAG[entity]), F.lit(True))).select("tenant_id")
-        changes = _changes(entity, tables, snap).join(enabled, "tenant_id", "left_semi").persist()
+        changes = _changes(entity, tables, snap).filter(F.col("action").isin(*SENDABLE)).join(enabled, "tenant_id", "left_semi").persist()
+        _withheld(entity, changes, tables, snap).write.mode("overwrite").parquet(f"{run_dir}/withheld/step={step}")
         requests = requests_of(_outbox(entity, changes, tables, snap), entity)
         replies = deliver(spark, requests, send, f"{run_dir}/replies/step={step}")
-        if replies.filter(F.col("status").isin(200, 201, 204, 404)).limit(1).count() > 0:
-            # Only a step with accepted replies changes the snapshot.
+        if not replies.filter(accepted()).isEmpty():
             path = f"{run_dir}/snapshot/step={step}"
             apply_replies(snap, entity, changes, replies, as_of).write.mode("overwrite").parquet(path)
-            snap = spark.read.schema(snap.schema).parquet(path)
+            committed[entity] = spark.read.schema(start.schema).parquet(path)
+            snap = reduce(DataFrame.unionByName, committed.values(), start.filter(~F.col("entity").isin(*committed)))
         changes.unpersist()
         logs.append(replies.withColumn("step", F.lit(step)))
     log = logs[0]

@@ -30,7 +30,7 @@ def fetch_label():
 
 def triage_pages(pages: DataFrame) -> DataFrame:
     """One label per distinct fetch."""
-    return pages.dropDuplicates(["request_id"]).select("request_id", "stream", "status", fetch_label().alias("label"))
+    return pages.select("request_id", "stream", "status", fetch_label().alias("label")).dropDuplicates(["request_id"])
 
 
 def refetch_queue(pages: DataFrame) -> DataFrame:
@@ -64,11 +64,14 @@ def record_count():
 
 def extract_stats(pages: DataFrame) -> DataFrame:
     """Pages, records and failed fetches per stream and UTC day of fetching."""
-    rows = pages.dropDuplicates(["request_id"]).withColumn("day", F.to_date("fetched_at"))
     ok = F.col("status") == 200
+    # Bodies are counted where they are read; copies are removed from the short rows.
+    rows = pages.select(
+        "request_id", "stream", F.to_date("fetched_at").alias("day"), "status", F.when(ok, record_count()).alias("_records")
+    ).dropDuplicates(["request_id"])
     return rows.groupBy("stream", "day").agg(
         F.count_if(ok).alias("pages"),
-        F.coalesce(F.sum(F.when(ok, record_count())), F.lit(0)).cast("long").alias("records"),
+        F.coalesce(F.sum("_records"), F.lit(0)).cast("long").alias("records"),
         F.count_if(~ok).alias("failed"),
     )
 

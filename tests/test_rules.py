@@ -145,7 +145,8 @@ def test_apply_replies_keeps_values_and_removes_deletes(spark):
     )
     after = apply_replies(snapshot, "suppliers", changes, replies, "2026-01-01T00:00:00Z")
     got = sorted((r["entity"], r["remoteId"], r["target_id"], r["name"]) for r in after.collect())
-    assert got == [("products", "a", 3, "P"), ("suppliers", "a", 1, "A2"), ("suppliers", "b", 2, "B"), ("suppliers", "c", 7, "C")]
+    # Rows of other entities are not written again.
+    assert got == [("suppliers", "a", 1, "A2"), ("suppliers", "b", 2, "B"), ("suppliers", "c", 7, "C")]
 
 
 def test_jobs_state_dates_in_utc_whatever_the_session_zone(spark, data_dir):
