@@ -75,15 +75,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of 64-bit values, the same wherever the run stands."""
+    size = 1 << int(len(values)).bit_length()
+    powers, inverse = _powers(max(size, CHUNK_BYTES))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word with A-Z lower-cased, the same wherever the word stands."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    size = 1 << int(len(data)).bit_length()
-    powers, inverse = _powers(max(size, CHUNK_BYTES))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[_LOWER[data]] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return run_hashes(_VALUES[_LOWER[data]], starts, ends)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = 5) -> Iterator[np.ndarray]:

@@ -158,3 +158,10 @@ def test_suffix_tree_scores(spark):
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / mass) for t in own))
     # The last bytes of a word tell which words can follow.
     assert sum(row.score for row in found[300:400]) > 0.8 * sum(row.base_score for row in found[300:400])
+
+
+def test_contexts_of_rare_words_count(spark):
+    # 4,500 pairs of words, all equally frequent: each first word tells the second, but its last bytes do not.
+    texts = [" ".join(f"a{n}xyz b{n}xyz" for n in random.Random(k).sample(range(4500), 4500)) for k in range(5)]
+    known = suffix_tree.scored(docs_of(spark, texts), "doc_id < 4").filter("id = 4").first()
+    assert known.score < 0 and known.score > 0.75 * known.base_score
