@@ -165,3 +165,12 @@ def test_contexts_of_rare_words_count(spark):
     texts = [" ".join(f"a{n}xyz b{n}xyz" for n in random.Random(k).sample(range(4500), 4500)) for k in range(5)]
     known = suffix_tree.scored(docs_of(spark, texts), "doc_id < 4").filter("id = 4").first()
     assert known.score < 0 and known.score > 0.75 * known.base_score
+
+
+def test_contexts_of_several_words_count(spark):
+    # The word after "mid" depends on the word before it.
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["left mid one", "right mid two"]) for _ in range(30)) for _ in range(60)]
+    found = suffix_tree.scored(docs_of(spark, texts), "doc_id < 50").filter("id >= 50").collect()
+    # What remains open is which of the two comes next: one bit in three words.
+    assert all(row.score / row.n_tokens > -0.15 for row in found)
