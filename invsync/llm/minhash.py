@@ -1,13 +1,14 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Documents whose sets of five-word shingles overlap by 85 % or more are linked,
-and linked documents form one component.
+Documents whose sets of five-word shingles overlap by a given share (80 %
+unless said otherwise) or more are linked, and linked documents form one component.
 
-1. Each text gets 320 minima in 40 bands of 8. Two texts above the threshold
-   share at least one band with a probability over 0.99999.
+1. Each text gets 64 bands of 8 minima, or 40 from a threshold of 85 % on. Two
+   texts above it share at least one band with a probability over 0.99999.
+   Shorter bands would join unlike texts into large families.
 2. Texts that share a band fall into one family. A family of any size is cut
    into blocks, and each pair of blocks is one small task.
-3. In a task, the two lowest bits of every minimum, packed into 80 bytes, tell
+3. In a task, the two lowest bits of 320 minima, packed into 80 bytes, tell
    by bit counts how similar two texts are, corrected for chance agreement.
    Pairs that may reach the threshold are confirmed on their full sets.
 
@@ -17,7 +18,7 @@ at the end, so neither they nor near copies are ever expanded into all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,15 @@ from invsync.llm.arrays import mix, shingle_sets
 from invsync.llm.components import connected_components
 from invsync.session import stored
 
-BANDS, ROWS = 40, 8
+#: Minima whose bits estimate a similarity, and those in a band.
+MINIMA, ROWS = 320, 8
+#: Bands for similarities from 0.8 and from 0.85 on.
+BANDS, FEWER_BANDS = 64, 40
 SHINGLE_WORDS = 5
-#: Shared shingles times the second number must reach all shingles times the first.
-SIMILARITY = (85, 100)
-#: Five standard errors of a similarity estimated from 320 two-bit minima.
-ESTIMATE_ERROR = 0.12
+#: Share of common shingles among those of two texts from which on they are near duplicates.
+SIMILARITY = 0.8
+#: Five standard errors of a similarity of 0.8 estimated from 320 two-bit minima.
+ESTIMATE_ERROR = 0.135
 #: Texts in one block of a family; a task compares two blocks.
 BLOCK = 100
 
@@ -44,22 +48,22 @@ _FLIP = _FACTORS.astype(np.uint32)
 _FIRST_BITS = np.uint64(0x5555555555555555)
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
-    """The smallest of each of 320 hashes over every set, none of them empty."""
+def minima(sets: list[np.ndarray], count: int = MINIMA) -> np.ndarray:
+    """The smallest of each of ``count`` hashes over every set, none of them empty."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    out = np.empty((len(sets), BANDS * ROWS), np.uint32)
+    out = np.empty((len(sets), count), np.uint32)
     if len(sets):
         values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
         starts = np.cumsum(sizes) - sizes
-        for place in range(BANDS * ROWS):
+        for place in range(count):
             np.minimum.reduceat((values ^ _FLIP[place]) * _MULTIPLY[place], starts, out=out[:, place])
     return out
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of each row of minima."""
-    cells = mix(least.astype(np.uint64) + (np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(32)))
-    return mix(cells.reshape(len(least), BANDS, ROWS).sum(axis=2, dtype=np.uint64)).view(np.int64)
+    cells = mix(least.astype(np.uint64) + (np.arange(least.shape[1], dtype=np.uint64) << np.uint64(32)))
+    return mix(cells.reshape(len(least), least.shape[1] // ROWS, ROWS).sum(axis=2, dtype=np.uint64)).view(np.int64)
 
 
 def packed_bits(least: np.ndarray) -> np.ndarray:
@@ -74,7 +78,7 @@ def estimated_similarity(bits: np.ndarray) -> np.ndarray:
     for column in bits.T:
         differ = column[:, None] ^ column[None, :]
         equal += np.bitwise_count(~(differ | (differ >> np.uint64(1))) & _FIRST_BITS)
-    return (equal / (BANDS * ROWS) - 0.25) / 0.75
+    return (equal / MINIMA - 0.25) / 0.75
 
 
 def shared_counts(sets: list[np.ndarray], columns: int = 1 << 14) -> np.ndarray:
@@ -105,36 +109,39 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
         roots = least
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import hashlib
-
-    for batch in batches:
-        ids, keys, texts = batch.columns
-        digests, sizes, bands, pending = [], [], [], []
-
-        def flush() -> None:
-            if pending:
-                bands.extend(band_keys(minima(pending)).tolist())
-                pending.clear()
-
-        held = 0
-        for shingles in shingle_sets(texts, SHINGLE_WORDS):
-            digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            sizes.append(len(shingles))
-            if not len(shingles):
-                flush()
-                bands.append([])
-                continue
-            pending.append(shingles)
-            held += len(shingles)
-            if held > 1 << 18:
-                flush()
-                held = 0
-        flush()
-        yield pa.RecordBatch.from_arrays(
-            [ids, keys, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["id", "text_key", "n_shingles", "digest", "bands"],
-        )
+def _fingerprints(bands_each: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import hashlib
+
+        for batch in batches:
+            ids, keys, texts = batch.columns
+            digests, sizes, bands, pending = [], [], [], []
+
+            def flush() -> None:
+                if pending:
+                    bands.extend(band_keys(minima(pending, bands_each * ROWS)).tolist())
+                    pending.clear()
+
+            held = 0
+            for shingles in shingle_sets(texts, SHINGLE_WORDS):
+                digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+                sizes.append(len(shingles))
+                if not len(shingles):
+                    flush()
+                    bands.append([])
+                    continue
+                pending.append(shingles)
+                held += len(shingles)
+                if held > 1 << 18:
+                    flush()
+                    held = 0
+            flush()
+            yield pa.RecordBatch.from_arrays(
+                [ids, keys, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["id", "text_key", "n_shingles", "digest", "bands"],
+            )
+
+    return read
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,28 +162,32 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start, size, sets = place, 0, []
 
 
-def _confirmed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between two blocks, as a star for each group of linked texts."""
-    block = rows["block"].to_numpy()
-    bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
-    possible = estimated_similarity(bits) >= SIMILARITY[0] / SIMILARITY[1] - ESTIMATE_ERROR
-    possible &= (block[:, None] != block[None, :]) | (key[1] == key[2])
-    np.fill_diagonal(possible, False)
-    some = np.flatnonzero(possible.any(axis=1))
-    if not len(some):
-        return pd.DataFrame({"one": [], "other": []}).astype("int64")
-    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].iloc[some]]
-    shared = shared_counts(sets)
-    sizes = np.array([len(x) for x in sets])
-    united = sizes[:, None] + sizes[None, :] - shared
-    linked = possible[np.ix_(some, some)] & (SIMILARITY[1] * shared >= SIMILARITY[0] * united)
-    roots = local_roots(linked)
-    ids = rows["id"].to_numpy()[some]
-    moved = roots != np.arange(len(roots))
-    return pd.DataFrame({"one": ids[roots[moved]], "other": ids[moved]})
-
-
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _confirmed(similarity: float) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Finds the links between two blocks, as a star for each group of linked texts."""
+
+    def confirmed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        block = rows["block"].to_numpy()
+        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+        possible = estimated_similarity(bits) >= similarity - ESTIMATE_ERROR
+        possible &= (block[:, None] != block[None, :]) | (key[1] == key[2])
+        np.fill_diagonal(possible, False)
+        some = np.flatnonzero(possible.any(axis=1))
+        if not len(some):
+            return pd.DataFrame({"one": [], "other": []}).astype("int64")
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].iloc[some]]
+        shared = shared_counts(sets)
+        sizes = np.array([len(x) for x in sets])
+        united = sizes[:, None] + sizes[None, :] - shared
+        linked = possible[np.ix_(some, some)] & (shared / united >= similarity)
+        roots = local_roots(linked)
+        ids = rows["id"].to_numpy()[some]
+        moved = roots != np.arange(len(roots))
+        return pd.DataFrame({"one": ids[roots[moved]], "other": ids[moved]})
+
+    return confirmed
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``id, text_key, n_shingles, component, kept``.
 
     ``component`` is the smallest id reachable by links, and ``kept`` marks the
@@ -185,11 +196,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words have none and link with nothing. If an id occurs in several rows, one
     of its texts counts (that with the smallest ``text_key``, a hash of the
     text). Rows without an id are returned unlinked, each kept. Other columns
-    of ``docs`` play no part.
+    of ``docs`` play no part. ``similarity`` is at least 0.8, for which the bands
+    are chosen.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).cast("string").alias("text"))
     found = stored(
-        texts.mapInArrow(_fingerprints, "id long, text_key long, n_shingles long, digest binary, bands array<long>"), "fingerprints"
+        texts.mapInArrow(_fingerprints(FEWER_BANDS if similarity >= 0.85 else BANDS), "id long, text_key long, n_shingles long, digest binary, bands array<long>"), "fingerprints"
     )
     rows = found.filter("id IS NOT NULL").groupBy("id").agg(F.min(F.struct("text_key", "n_shingles", "digest")).alias("row")).select("id", "row.*")
     rows = stored(rows, "documents")
@@ -218,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("family", "low", "high", "id", "block", "shingles", "bits")
         .groupBy("family", "low", "high")
-        .applyInPandas(_confirmed, "one long, other long")
+        .applyInPandas(_confirmed(similarity), "one long, other long")
     )
     joined = connected_components(links).withColumnRenamed("id", "first_id")
     of_copies = copies.select("digest", F.col("first.id").alias("first_id")).join(joined, "first_id", "left")
@@ -232,15 +244,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return linked.unionByName(unnamed)
 
 
-def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component the document with the smallest id stays, once."""
-    kept = near_duplicates(docs, id_column, text_column).filter("kept AND id IS NOT NULL").select("id", "text_key")
+    kept = near_duplicates(docs, id_column, text_column, similarity).filter("kept AND id IS NOT NULL").select("id", "text_key")
     keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"), F.struct("*").alias("row"))
     once = keyed.join(kept, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
     return once.unionByName(keyed.filter("id IS NULL")).select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate components of the whole ``documents`` table."""
-    found = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
+    """Near-duplicate components of the whole ``documents`` table, of texts that overlap by 85 % or more."""
+    found = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), similarity=0.85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")

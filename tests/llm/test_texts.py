@@ -20,7 +20,8 @@ def docs_of(spark, texts):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, percent):
     texts = [None, "", "  \n ", "one two", "ONE  two", "a b c d e f"]
     for group in range(12):
         origin = words(group, 60 + 40 * group)
@@ -45,19 +46,21 @@ def test_near_duplicates_equal_brute_force(spark):
         for a in range(len(texts)):
             for b in range(a):
                 shared = len(sets[a] & sets[b])
-                if sets[a] and sets[b] and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared) and roots[a] != roots[b]:
+                if sets[a] and sets[b] and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared) and roots[a] != roots[b]:
                     roots[a] = roots[b] = min(roots[a], roots[b])
                     changed = True
 
-    found = minhash.near_duplicates(docs).collect()
+    found = minhash.near_duplicates(docs, similarity=percent / 100).collect()
     named = {row.id: row for row in found if row.id is not None}
     assert len(found) == len(texts) + 1
     assert {n: row.component for n, row in named.items()} == dict(enumerate(roots))
     assert {n: row.n_shingles for n, row in named.items()} == {n: len(s) for n, s in enumerate(sets)}
-    kept = minhash.without_near_duplicates(docs)
+    kept = minhash.without_near_duplicates(docs, similarity=percent / 100)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect() if row.doc_id is not None) == sorted(set(roots))
     assert kept.filter("doc_id IS NULL").count() == 1
+    if percent == 80:  # the default
+        assert minhash.without_near_duplicates(docs).count() == kept.count()
 
 
 def test_empty_tables(spark):
