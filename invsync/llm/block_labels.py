@@ -24,9 +24,9 @@ def block_vector(path: list[str], words: list[str], linked: float) -> np.ndarray
     vector = np.zeros(SIZE, np.float32)
     for name in path:
         vector[zlib.crc32(name.encode()) % PATH_SIZE] = 1
-    for word in words[:200]:
+    for word in words:
         vector[PATH_SIZE + zlib.crc32(word.lower().encode()) % WORD_SIZE] += 1
-    vector[PATH_SIZE : PATH_SIZE + WORD_SIZE] /= max(1, min(len(words), 200))
+    vector[PATH_SIZE : PATH_SIZE + WORD_SIZE] /= max(1, len(words))
     marks = sum(word[-1] in ".!?" for word in words)
     vector[-NUMBERS:] = np.log1p(len(words)) / 4, linked, marks / max(1, len(words)), float(words != [] and words[-1][-1] in ".!?:"), 1
     return vector

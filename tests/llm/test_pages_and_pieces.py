@@ -56,3 +56,9 @@ def test_round_trip_on_tables(spark, model):
     found = pieces.decoded(pieces.encoded(docs)).orderBy("doc_id").collect()
     assert [row.text for row in found] == ["Hello there", "é 漢", "", "", "Hello there"]
     assert pieces.encoded(docs.limit(0)).count() == 0
+
+
+def test_all_words_of_a_long_block_count():
+    hashed = slice(block_labels.PATH_SIZE, block_labels.PATH_SIZE + block_labels.WORD_SIZE)
+    long = block_labels.block_vector(["div"], ["one"] * 200 + ["two"] * 600, 0.0)[hashed]
+    assert sorted(long[long > 0].tolist()) == [0.25, 0.75]
