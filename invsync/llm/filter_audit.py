@@ -13,18 +13,22 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from invsync.llm.arrays import chunks, text_bytes, word_spans
-from invsync.llm.shards import SHARD_BYTES, entries, lists, shard_number, with_values
+from invsync.llm.shards import entries, lists, shard_number, with_values
 from invsync.session import stored
 
 #: The filters, each a bit of a document's failures in this order: too few words, too many
 #: repeated words, too many capitals, symbols rare in prose, a copy of an earlier text.
 FILTERS = "ABCDE"
 FEWEST_WORDS, FEWEST_DIFFERENT_PERCENT, MOST_CAPITALS_PERCENT, SYMBOLS = 50, 65, 5, "#$%&*|"
+#: Bytes of text in one shard; a single longer text has a shard of its own.
+SHARD_BYTES = 1 << 23
+#: Parts of the dictionary that are numbered apart.
+BUCKETS = 4096
 
 
 def _shard_schema(row: T.DataType, words: T.DataType) -> T.StructType:
@@ -60,16 +64,17 @@ def word_matrix(docs: DataFrame, row_column: str, text_column: str = "text") ->
     row = T.ArrayType(docs.schema[row_column].dataType).toNullable().elementType
     texts = docs.select(row_column, F.col(text_column).cast("string"))
     shards = stored(texts.mapInArrow(local, _shard_schema(row, T.IntegerType()).add("terms", T.ArrayType(T.BinaryType()))), "word-shards")
-    terms = entries(shards, "terms").withColumnRenamed("terms", "word")
-    # Numbers hold only once they are stored.
-    dictionary = stored(terms.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "words")
+    # Words are numbered inside buckets, so one exchange serves for both finding and numbering them.
+    terms = entries(shards, "terms").withColumnRenamed("terms", "word").withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(BUCKETS)))
+    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
+    numbered = terms.withColumn("number", place.cast("long") * BUCKETS + F.col("bucket"))
 
     def renumber(shard: dict, found: dict[str, np.ndarray]) -> pa.Table:
         words = found["number"][shard["words"].values.to_numpy()] if len(found["number"]) else np.zeros(0, np.int64)
         return pa.table({**shard, "words": lists(words)})
 
-    numbers = terms.join(dictionary, "word").select("shard", "place", "number")
-    return with_values(shards.drop("terms"), numbers, renumber, _shard_schema(row, T.LongType())), dictionary
+    matrix = with_values(shards.drop("terms"), numbered.select("shard", "place", "number"), renumber, _shard_schema(row, T.LongType()))
+    return matrix, numbered.select("word", "number").distinct()
 
 
 def _counted(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
