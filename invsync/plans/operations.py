@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from invsync.functions import parse_instant
 from invsync.operators import bookmarks, results, settings
 from invsync.sources import commerce, platform, triage
 from invsync.sources.landed import read_landed
+from invsync.sources.pages import incomplete_days
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -112,6 +115,16 @@ def extract_report_order_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return commerce.extract_report_order_rows(_t(spark, root, "api_pages"))
 
 
+REPORT_STREAMS = ("reports_order_headers", "reports_order_rows")
+
+
+def incomplete_report_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days of the past year whose order reports were never fetched, or only in part."""
+    as_of = date.fromisoformat(AS_OF[:10])
+    start = as_of - timedelta(days=bookmarks.FIRST_RUN_LOOKBACK_DAYS[REPORT_STREAMS[0]])
+    return incomplete_days(_t(spark, root, "api_pages"), _t(spark, root, "tenant_settings"), REPORT_STREAMS, start.isoformat(), as_of.isoformat())
+
+
 def extract_tenants_job(spark: SparkSession, root: str) -> DataFrame:
     return platform.extract_tenants(_t(spark, root, "api_pages"))
 

@@ -16,15 +16,37 @@ from pyspark.sql import functions as F
 
 from invsync import AS_OF
 from invsync.operators.delivery import Sender, accepted, apply_replies, deliver, record_only, requests_of
-from invsync.operators.outbox import SENDABLE
+from invsync.operators.outbox import SENDABLE, checked_requests, write_checked
 from invsync.operators.settings import tenant_settings
 from invsync.plans import buy_orders, products, sell_orders, supplier_products, suppliers
 from invsync.schemas import ENTITIES, ENTITY_FLAG
-from invsync.session import fresh_dir
+from invsync.session import fresh_dir, stored
 from invsync.sources.landed import read_landed
+from invsync.sources.records import land_records
 
 
-def _changes(entity: str, tables: dict[str, DataFrame], snapshot: DataFrame) -> DataFrame:
+PAYLOADS = {
+    "products": (products.product_attributes, products.REQUIRED),
+    "suppliers": (suppliers.supplier_attributes, suppliers.REQUIRED),
+    "supplierProducts": (supplier_products.supplier_product_attributes, supplier_products.REQUIRED),
+    "sellOrders": (sell_orders.sell_order_attributes, sell_orders.REQUIRED),
+    "buyOrders": (buy_orders.buy_order_attributes, buy_orders.ORDER_REQUIRED),
+    "buyOrderLines": (buy_orders.buy_order_line_attributes, buy_orders.LINE_REQUIRED),
+    "receiptLines": (buy_orders.receipt_line_attributes, buy_orders.RECEIPT_REQUIRED),
+}
+"""Per entity, the attributes of its payload and those it can't do without."""
+
+SOURCES = ["products", "supplier_agreements", "product_supplier_agreements", "customer_orders", "purchase_orders", "tenant_settings"]
+
+
+def with_current_orders(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` with the current orders written once: their versions are picked and their rows parsed for all entities together."""
+    placed = sell_orders.placed_orders(tables["customer_orders"], ["totalPrice", "order_rows"])
+    return tables | {"placed_orders": stored(placed, "placed-orders"), "usable_purchases": stored(buy_orders.usable_orders(tables["purchase_orders"]), "usable-purchases")}
+
+
+def entity_changes(entity: str, tables: dict[str, DataFrame], snapshot: DataFrame) -> DataFrame:
+    """One entity's rows with their actions against ``snapshot``; ``tables`` as :func:`with_current_orders` gives them."""
     if entity == "products":
         return products.diff_products(products.map_products(tables["products"], tables["tenant_settings"]), snapshot)
     if entity == "suppliers":
@@ -33,46 +55,29 @@ def _changes(entity: str, tables: dict[str, DataFrame], snapshot: DataFrame) ->
         return supplier_products.diff_supplier_products(
             supplier_products.map_supplier_products(tables["product_supplier_agreements"], snapshot), snapshot
         )
+    orders, usable = tables["purchase_orders"], tables["usable_purchases"]
     if entity == "sellOrders":
-        return sell_orders.diff_sell_orders(sell_orders.map_sell_orders(tables["customer_orders"]), snapshot)
+        return sell_orders.diff_sell_orders(sell_orders.map_sell_orders(tables["customer_orders"], tables["placed_orders"]), snapshot)
     if entity == "buyOrders":
-        return buy_orders.diff_buy_orders(buy_orders.map_buy_orders(tables["purchase_orders"], snapshot), snapshot)
+        return buy_orders.diff_buy_orders(buy_orders.map_buy_orders(orders, snapshot, usable=usable), snapshot)
     if entity == "buyOrderLines":
-        return buy_orders.diff_buy_order_lines(buy_orders.map_buy_order_lines(tables["purchase_orders"], snapshot), snapshot)
-    return buy_orders.diff_receipt_lines(buy_orders.map_receipt_lines(tables["purchase_orders"], snapshot), snapshot)
+        return buy_orders.diff_buy_order_lines(buy_orders.map_buy_order_lines(orders, snapshot, usable=usable), snapshot)
+    return buy_orders.diff_receipt_lines(buy_orders.map_receipt_lines(orders, snapshot, usable=usable), snapshot)
 
 
-def _outbox(entity: str, changes: DataFrame, tables: dict[str, DataFrame], snapshot: DataFrame) -> DataFrame:
-    settings = tables["tenant_settings"]
-    if entity == "products":
-        return products.outbox_products(changes, settings)
-    if entity == "suppliers":
-        return suppliers.outbox_suppliers(changes, settings)
-    if entity == "supplierProducts":
-        return supplier_products.outbox_supplier_products(changes, settings)
+def entity_requests(entity: str, changes: DataFrame, tables: dict[str, DataFrame], snapshot: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """One entity's changes as checked requests; only orders that are sent have their lines unpacked."""
     if entity == "sellOrders":
-        lines = sell_orders.map_sell_order_lines(tables["customer_orders"], snapshot)
-        return sell_orders.outbox_sell_orders(changes, lines, settings)
-    if entity == "buyOrders":
-        return buy_orders.outbox_buy_orders(changes, settings)
-    if entity == "buyOrderLines":
-        return buy_orders.outbox_buy_order_lines(changes, settings)
-    return buy_orders.outbox_receipt_lines(changes, settings)
+        sent = changes.filter(F.col("action").isin("insert", "update")).select("tenant_id", F.col("remoteId").alias("orderNumber"))
+        placed = tables["placed_orders"].join(sent, ["tenant_id", "orderNumber"], "left_semi")
+        changes = sell_orders.with_lines(changes, sell_orders.map_sell_order_lines(tables["customer_orders"], snapshot, placed))
+    attributes, required = PAYLOADS[entity]
+    return checked_requests(changes, entity, attributes(), required, tenant_settings(tables["tenant_settings"]), as_of)
 
 
-def _withheld(entity: str, changes: DataFrame, tables: dict[str, DataFrame], snapshot: DataFrame) -> DataFrame:
-    if entity == "sellOrders":
-        # An order without lines is valid, so the check needs none of them.
-        return sell_orders.withheld_sell_orders(changes, sell_orders.map_sell_order_lines(tables["customer_orders"], snapshot).limit(0))
-    checks = {
-        "products": products.withheld_products,
-        "suppliers": suppliers.withheld_suppliers,
-        "supplierProducts": supplier_products.withheld_supplier_products,
-        "buyOrders": buy_orders.withheld_buy_orders,
-        "buyOrderLines": buy_orders.withheld_buy_order_lines,
-        "receiptLines": buy_orders.withheld_receipt_lines,
-    }
-    return checks[entity](changes)
+def enabled_tenants(settings: DataFrame, entity: str) -> DataFrame:
+    """Tenants whose latest settings don't switch the entity off."""
+    return tenant_settings(settings).filter(F.coalesce(F.col(ENTITY_FLAG[entity]), F.lit(True))).select("tenant_id")
 
 
 def sync_all(
@@ -82,24 +87,24 @@ def sync_all(
     send: Sender = record_only,
     as_of: str = AS_OF,
     snapshot: DataFrame | None = None,
+    most_withheld: float = 1.0,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the sync for every enabled entity; returns (replies, final snapshot).
 
     ``root`` holds the landed tables; ``run_dir`` is a new folder for this
-    run's replies, committed rows and, below ``withheld``, the changes that lack
-    a required field, with their errors.
+    run's requests, replies and committed rows. Changes that lack a required
+    field are kept below ``requests`` with their errors. If they are more than
+    the share ``most_withheld`` of an entity's changes, the run stops with
+    :class:`TooManyWithheld` before it sends any of them.
     """
-    names = ["products", "supplier_agreements", "product_supplier_agreements", "customer_orders", "purchase_orders", "tenant_settings"]
-    tables = {n: read_landed(spark, root, n) for n in names}
+    tables = with_current_orders({n: read_landed(spark, root, n) for n in SOURCES})
     start = snap = snapshot if snapshot is not None else read_landed(spark, root, "sync_snapshot")
-    flags = tenant_settings(tables["tenant_settings"])
     logs, committed = [], {}
     for step, entity in enumerate(ENTITIES, start=1):
-        enabled = flags.filter(F.coalesce(F.col(ENTITY_FLAG[entity]), F.lit(True))).select("tenant_id")
-        changes = _changes(entity, tables, snap).filter(F.col("action").isin(*SENDABLE)).join(enabled, "tenant_id", "left_semi").persist()
-        _withheld(entity, changes, tables, snap).write.mode("overwrite").parquet(f"{run_dir}/withheld/step={step}")
-        requests = requests_of(_outbox(entity, changes, tables, snap), entity)
-        replies = deliver(spark, requests, send, f"{run_dir}/replies/step={step}")
+        enabled = enabled_tenants(tables["tenant_settings"], entity)
+        changes = entity_changes(entity, tables, snap).filter(F.col("action").isin(*SENDABLE)).join(enabled, "tenant_id", "left_semi").persist()
+        valid, _ = write_checked(entity_requests(entity, changes, tables, snap, as_of), f"{run_dir}/requests/step={step}", most_withheld)
+        replies = deliver(spark, requests_of(valid, entity), send, f"{run_dir}/replies/step={step}")
         if not replies.filter(accepted()).isEmpty():
             path = f"{run_dir}/snapshot/step={step}"
             apply_replies(snap, entity, changes, replies, as_of).write.mode("overwrite").parquet(path)
@@ -125,15 +130,13 @@ def write_outbox(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     Each entity is written as its own partition (``step=n``), so the plans
     stay small and the outbox is a durable table that delivery reads back.
     """
-    names = ["products", "supplier_agreements", "product_supplier_agreements", "customer_orders", "purchase_orders", "tenant_settings"]
-    tables = {n: read_landed(spark, root, n) for n in names}
+    tables = with_current_orders({n: read_landed(spark, root, n) for n in SOURCES})
     snap = read_landed(spark, root, "sync_snapshot")
-    flags = tenant_settings(tables["tenant_settings"])
     base = out_dir.rstrip("/")
     for step, entity in enumerate(ENTITIES, start=1):
-        enabled = flags.filter(F.coalesce(F.col(ENTITY_FLAG[entity]), F.lit(True))).select("tenant_id")
-        changes = _changes(entity, tables, snap).join(enabled, "tenant_id", "left_semi")
-        requests_of(_outbox(entity, changes, tables, snap), entity).write.mode("overwrite").parquet(f"{base}/step={step}")
+        changes = entity_changes(entity, tables, snap).join(enabled_tenants(tables["tenant_settings"], entity), "tenant_id", "left_semi")
+        requests = entity_requests(entity, changes, tables, snap).filter(F.size("errors") == 0)
+        requests_of(requests, entity).write.mode("overwrite").parquet(f"{base}/step={step}")
     return spark.read.parquet(base)
 
 
@@ -143,3 +146,26 @@ def deliver_requests_job(spark: SparkSession, root: str) -> DataFrame:
     replies = deliver(spark, write_outbox(spark, root, f"{run}/outbox"), record_only, f"{run}/replies")
     phase = F.when(F.col("method") == "DELETE", 1).when(F.col("method") == "POST", 2).otherwise(3)
     return replies.select(phase.alias("phase"), "tenant_id", "entity", "remoteId", "action", "method", "uri", "payload", "request_key", "status")
+
+
+PAGE_ENTITIES = ("products", "supplierProducts", "sellOrders", "buyOrders", "buyOrderLines", "receiptLines")
+"""Entities whose records come from fetched pages; suppliers have none and are known from the snapshot."""
+
+
+def requests_from_pages(spark: SparkSession, pages: DataFrame, settings: DataFrame, snapshot: DataFrame, run_dir: str, most_withheld: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """From raw pages to the requests of all entities against one snapshot; returns those to send and those withheld.
+
+    Writes below the new folder ``run_dir``: ``landed``, the whole records as
+    landed tables, and ``requests``, both parts of the outbox.
+    """
+    records = land_records(spark, pages, settings, f"{run_dir}/landed") | {"tenant_settings": settings}
+    tables = with_current_orders(records)
+    requests = [entity_requests(entity, entity_changes(entity, tables, snapshot), tables, snapshot) for entity in PAGE_ENTITIES]
+    return write_checked(reduce(DataFrame.unionByName, requests), f"{run_dir}/requests", most_withheld)
+
+
+def requests_from_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the target would be sent according to the fetched pages, with the changes withheld and why."""
+    names = ("api_pages", "tenant_settings", "sync_snapshot")
+    ready, withheld = requests_from_pages(spark, *(read_landed(spark, root, n) for n in names), fresh_dir(spark, "page-run"))
+    return ready.unionByName(withheld)
