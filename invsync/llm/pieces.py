@@ -27,9 +27,9 @@ from invsync.llm.arrays import mix
 
 SPACE = "▁"
 #: Code points of text encoded at once; a single longer text is encoded alone.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BASE = 0x9E3779B97F4A7C15
@@ -221,17 +221,19 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encoded(docs: DataFrame, text_column: str = "text", model: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, text_column: str = "text", model: str | None = None, restored: str | None = None) -> DataFrame:
     """``docs`` with the column ``pieces``: the ids of the text, an empty list for a null or empty one.
 
-    The text itself is left out; ``decoded`` restores it. Texts are cut at
+    The text itself is left out; ``decoded`` restores it. ``restored`` names a
+    further column, which tells whether it does so exactly (empty for null). Texts are cut at
     spaces for encoding only, never shortened. The model's file is read where
     the session runs and its pieces are sent along with the tasks.
     """
     vocabulary = Vocabulary.load(model or default_model())
-    kept = [name for name in docs.columns if name not in (text_column, "pieces")]
+    kept = [name for name in docs.columns if name not in (text_column, "pieces", restored)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = vocabulary.decoder() if restored else None
         for batch in batches:
             texts, first = batch.column(batch.num_columns - 1).to_pylist(), 0
             while first < len(texts):
@@ -243,10 +245,13 @@ def encoded(docs: DataFrame, text_column: str = "text", model: str | None = None
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], column], names=[*kept, "pieces"])
+                same = [pa.array([decode(x) == (text or "") for x, text in zip(ids, texts[first:last])])] if decode else []
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], column, *same], names=schema.names)
                 first = last
 
     schema = docs.select(*kept).schema.add("pieces", T.ArrayType(T.IntegerType()))
+    if restored:
+        schema.add(restored, "boolean")
     return docs.select(*kept, F.col(text_column).cast("string")).mapInArrow(encode, schema)
 
 
@@ -266,13 +271,6 @@ def decoded(pieces: DataFrame, text_column: str = "text", model: str | None = No
 
 
 def encoded_job(spark: SparkSession, root: str) -> DataFrame:
-    """The ids of every whole text of ``documents``, and whether they decode to a text of the same bytes."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = encoded(docs.select("doc_id", F.xxhash64("text").alias("before"), "text"))
-    decode = Vocabulary.load(default_model()).decoder()
-
-    @F.pandas_udf("string")
-    def restore(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: decode(np.asarray(x, np.int64)))
-
-    return both.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.xxhash64(restore("pieces")) == F.col("before")).alias("restored"))
+    """The ids of every whole text of ``documents``, and whether they decode to that text."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return encoded(docs, restored="restored").select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")
