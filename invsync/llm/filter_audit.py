@@ -13,22 +13,18 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from invsync.llm.arrays import chunks, text_bytes, word_spans
-from invsync.llm.shards import entries, lists, shard_number, with_values
+from invsync.llm.shards import SHARD_BYTES, entries, lists, shard_number
 from invsync.session import stored
 
 #: The filters, each a bit of a document's failures in this order: too few words, too many
 #: repeated words, too many capitals, symbols rare in prose, a copy of an earlier text.
 FILTERS = "ABCDE"
 FEWEST_WORDS, FEWEST_DIFFERENT_PERCENT, MOST_CAPITALS_PERCENT, SYMBOLS = 50, 65, 5, "#$%&*|"
-#: Bytes of text in one shard; a single longer text has a shard of its own.
-SHARD_BYTES = 1 << 23
-#: Parts of the dictionary that are numbered apart.
-BUCKETS = 4096
 
 
 def _shard_schema(row: T.DataType, words: T.DataType) -> T.StructType:
@@ -54,7 +50,7 @@ def word_matrix(docs: DataFrame, row_column: str, text_column: str = "text") ->
         made = 0
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            for first, last in chunks(offsets, SHARD_BYTES):
+            for first, last in chunks(offsets, SHARD_BYTES // 2):
                 part, own = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
                 terms, places, counts, starts = _counted(part, own)
                 columns = [pa.array([shard_number(made)]), *map(lists, (batch.column(0).slice(first, last - first), starts, places, counts, terms))]
@@ -64,17 +60,27 @@ def word_matrix(docs: DataFrame, row_column: str, text_column: str = "text") ->
     row = T.ArrayType(docs.schema[row_column].dataType).toNullable().elementType
     texts = docs.select(row_column, F.col(text_column).cast("string"))
     shards = stored(texts.mapInArrow(local, _shard_schema(row, T.IntegerType()).add("terms", T.ArrayType(T.BinaryType()))), "word-shards")
-    # Words are numbered inside buckets, so one exchange serves for both finding and numbering them.
-    terms = entries(shards, "terms").withColumnRenamed("terms", "word").withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(BUCKETS)))
-    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
-    numbered = terms.withColumn("number", place.cast("long") * BUCKETS + F.col("bucket"))
+    words = entries(shards, "terms").withColumnRenamed("terms", "word")
+    first, second = F.xxhash64("word"), F.xxhash64(F.lit(1), "word")
+    # A word's number is its hash. Words that share one are told apart by another hash and numbered by that:
+    # about 3 among ten billion words, so they fit into the expression.
+    seen = words.groupBy(first.alias("number")).agg(F.min(second).alias("low"), F.max(second).alias("high"))
+    clashes = [row.number for row in seen.filter("low != high").select("number").collect()]
 
-    def renumber(shard: dict, found: dict[str, np.ndarray]) -> pa.Table:
-        words = found["number"][shard["words"].values.to_numpy()] if len(found["number"]) else np.zeros(0, np.int64)
-        return pa.table({**shard, "words": lists(words)})
+    def number(word: Column) -> Column:
+        return F.when(F.xxhash64(word).isin(clashes), F.xxhash64(F.lit(1), word)).otherwise(F.xxhash64(word)) if clashes else F.xxhash64(word)
 
-    matrix = with_values(shards.drop("terms"), numbered.select("shard", "place", "number"), renumber, _shard_schema(row, T.LongType()))
-    return matrix, numbered.select("word", "number").distinct()
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                shard = batch.slice(at, 1)
+                numbers, places = (shard[name].flatten().to_numpy() for name in ("numbers", "words"))
+                columns = {name: shard[name] for name in schema.names} | {"words": lists(numbers[places])}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = _shard_schema(row, T.LongType())
+    matrix = shards.withColumn("numbers", F.transform("terms", number)).drop("terms").mapInArrow(renumber, schema)
+    return matrix, words.select("word", number(F.col("word")).alias("number")).distinct()
 
 
 def _counted(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
