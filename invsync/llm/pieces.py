@@ -27,9 +27,9 @@ from invsync.llm.arrays import mix
 
 SPACE = "▁"
 #: Code points of text encoded at once; a single longer text is encoded alone.
-CHUNK = 1_000_000
+CHUNK = 2_000_000
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BASE = 0x9E3779B97F4A7C15
