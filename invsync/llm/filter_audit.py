@@ -27,8 +27,8 @@ FILTERS = "ABCDE"
 FEWEST_WORDS, FEWEST_DIFFERENT_PERCENT, MOST_CAPITALS_PERCENT, SYMBOLS = 50, 65, 5, "#$%&*|"
 
 
-def _shard_schema(row: T.DataType, words: T.DataType) -> T.StructType:
-    lists_of = {"rows": row, "starts": T.IntegerType(), "words": words, "counts": T.IntegerType()}
+def _shard_schema(row: T.DataType) -> T.StructType:
+    lists_of = {"rows": row, "starts": T.IntegerType(), "words": T.IntegerType(), "counts": T.IntegerType()}
     schema = T.StructType().add("shard", T.LongType())
     for name, kind in lists_of.items():
         schema.add(name, T.ArrayType(kind))
@@ -59,7 +59,7 @@ def word_matrix(docs: DataFrame, row_column: str, text_column: str = "text") ->
 
     row = T.ArrayType(docs.schema[row_column].dataType).toNullable().elementType
     texts = docs.select(row_column, F.col(text_column).cast("string"))
-    shards = stored(texts.mapInArrow(local, _shard_schema(row, T.IntegerType()).add("terms", T.ArrayType(T.BinaryType()))), "word-shards")
+    shards = stored(texts.mapInArrow(local, _shard_schema(row).add("terms", T.ArrayType(T.BinaryType()))), "word-shards")
     words = entries(shards, "terms").withColumnRenamed("terms", "word")
     first, second = F.xxhash64("word"), F.xxhash64(F.lit(1), "word")
     # A word's number is its hash. Words that share one are told apart by another hash and numbered by that:
@@ -70,16 +70,8 @@ def word_matrix(docs: DataFrame, row_column: str, text_column: str = "text") ->
     def number(word: Column) -> Column:
         return F.when(F.xxhash64(word).isin(clashes), F.xxhash64(F.lit(1), word)).otherwise(F.xxhash64(word)) if clashes else F.xxhash64(word)
 
-    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                shard = batch.slice(at, 1)
-                numbers, places = (shard[name].flatten().to_numpy() for name in ("numbers", "words"))
-                columns = {name: shard[name] for name in schema.names} | {"words": lists(numbers[places])}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    schema = _shard_schema(row, T.LongType())
-    matrix = shards.withColumn("numbers", F.transform("terms", number)).drop("terms").mapInArrow(renumber, schema)
+    # An expression, so that whoever needs no words doesn't read them.
+    matrix = shards.withColumn("words", F.transform("words", lambda place: number(F.get("terms", place)))).drop("terms")
     return matrix, words.select("word", number(F.col("word")).alias("number")).distinct()
 
 
@@ -102,15 +94,12 @@ def _counted(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarra
 def row_totals(matrix: DataFrame) -> DataFrame:
     """For each row of a word matrix its sum ``n_words`` and its number of entries ``n_different``."""
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                rows, starts, counts = (batch[name].slice(at, 1).flatten() for name in ("rows", "starts", "counts"))
-                starts, sums = starts.to_numpy(), np.concatenate(([0], np.cumsum(counts.to_numpy(), dtype=np.int64)))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(np.diff(sums[starts])), pa.array(np.diff(starts).astype(np.int64))], ["row", "n_words", "n_different"])
+    def totals(row: Column, at: Column) -> Column:
+        first, size = F.get("starts", at), F.get("starts", at + 1) - F.get("starts", at)
+        words = F.aggregate(F.slice("counts", first + 1, size), F.lit(0).cast("long"), lambda total, count: total + count)
+        return F.struct(row.alias("row"), words.alias("n_words"), size.cast("long").alias("n_different"))
 
-    schema = T.StructType().add("row", matrix.schema["rows"].dataType.elementType).add("n_words", "long").add("n_different", "long")
-    return matrix.select("rows", "starts", "counts").mapInArrow(totals, schema)
+    return matrix.select(F.inline(F.transform("rows", totals)))
 
 
 def filter_interactions(docs: DataFrame, labels: DataFrame, part_column: str = "source", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
