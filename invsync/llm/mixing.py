@@ -1,95 +1,110 @@
 """Mixing documents to target shares of tokens by source, language and topic.
 
-Iterative proportional fitting scales the tokens of each cell (source, language,
-topic) in turn to the wanted share of every source, every language and every
-topic until all three hold. Documents are then drawn with a probability that
-follows the fitted weight of their cell.
-
-Values without a target of their own are pooled, so the cells are at most as
-many as the targets given allow, whatever the data hold; only they reach the
-driver. Documents are read, counted and drawn by Spark's own functions.
+Topics are clusters of texts by the words they use more than other texts of
+their language. Iterative proportional fitting then scales the tokens of each
+cell (source, language, topic) in turn to the wanted share of every source,
+every language and every topic until all three hold. Documents are drawn with a
+probability in proportion to the fitted weight of their cell.
+
+Cells, targets and weights are tables, so every source and language has its own
+target however many there are. All work on texts is done by Spark's own
+functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The pool of values without a target.
+from invsync.session import stored
+
+#: Stands for null sources and languages.
 OTHERS = "(others)"
-#: Sources, and languages, with a target of their own; those with fewer documents are pooled.
-MOST_VALUES = 1000
-#: Share of a value's tokens to this power gives its target: below 1, large sources give way to small ones.
-FLATTENING = 0.7
-#: Share of all tokens to draw.
+PARTS = ("source", "lang", "topic")
+#: By default a value's tokens weigh its share to this power less 1: below 1, large sources give way to small ones.
+FLATTENING = 0.8
+#: Values with a smaller share weigh like those that have this one, so that none needs many times its own tokens.
+RARE = 0.1
+#: Share of all tokens to draw at most.
 KEEP = 0.8
 
-#: What marks a topic in a lower-cased text; the first that fits counts.
-TOPICS = {
-    "licensing": "licensed under|all rights reserved|released under|public license",
-    "credentials": "password|token =|api_key|secret",
-}
+TOPICS = 8
+#: Numbers that describe the words of a text.
+WIDTH = 64
+#: Words that a text must have for its own words to count half.
+FEW_WORDS = 50
+
+
+def with_topics(described: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """``described`` (``lang`` and the array ``usage``, among others) with the column ``topic`` in place of ``usage``.
+
+    ``usage`` is compared with the mean of its language, so that topics are not languages.
+    """
+    means = described.groupBy("lang").agg(vector_to_array(Summarizer.mean(array_to_vector("usage"))).alias("mean"))
+    own = described.join(stored(means, "means"), "lang").withColumn("features", array_to_vector(F.zip_with("usage", "mean", lambda a, b: a - b)))
+    if described.isEmpty():
+        return described.drop("usage").withColumn("topic", F.lit("0"))
+    model = KMeans(k=topics, seed=1, maxIter=10, predictionCol="cluster").fit(own.select("features"))
+    return model.transform(own).withColumn("topic", F.col("cluster").cast("string")).drop("usage", "mean", "features", "cluster")
 
 
-def topic_of(text: str) -> Column:
-    """The first topic whose phrases a text has, else ``general``."""
-    found = F.lit("general")
-    for name, phrases in reversed(TOPICS.items()):
-        has = reduce(lambda a, b: a | b, (F.contains(F.col("lowered"), F.lit(phrase)) for phrase in phrases.split("|")))
-        found = F.when(has, name).otherwise(found)
-    return found
+def _shares(cells: DataFrame, tokens: Column) -> DataFrame:
+    """``part, value, share``: the share that each source, language and topic has of the given tokens."""
+    sums = [cells.groupBy(F.lit(part).alias("part"), F.col(part).alias("value")).agg(F.sum(tokens).alias("share")) for part in PARTS]
+    total = cells.agg(F.sum(tokens).alias("total"))
+    return reduce(DataFrame.unionByName, sums).join(F.broadcast(total)).select("part", "value", (F.col("share") / F.col("total")).alias("share"))
 
 
-def flattened_targets(cells: list, place: int, power: float = FLATTENING) -> dict[str, float]:
-    """Target shares of the values at one place of each cell: their own shares, evened out by a power below 1."""
-    tokens: dict[str, float] = {}
-    for *values, count in cells:
-        tokens[values[place]] = tokens.get(values[place], 0) + count
-    shares = {value: count**power for value, count in tokens.items() if count}
-    total = sum(shares.values())
-    return {value: share / total for value, share in shares.items()}
+def _of_part(shares: DataFrame, part: str, name: str) -> DataFrame:
+    return shares.filter(F.col("part") == part).select(F.col("value").alias(part), F.col("share").alias(name))
 
 
-def fitted_weights(cells: list, targets: list[dict[str, float]], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
-    """For each cell ``(value, value, ..., tokens)`` the factor that brings all shares to their targets.
+def evened_targets(cells: DataFrame, power: float = FLATTENING, rare: float = RARE) -> DataFrame:
+    """``part, value, share``: the shares found once large sources, languages and topics weigh less.
 
-    Targets of values without tokens are left out and the others scaled up.
+    All three can hold at once, whichever cells there are.
     """
-    if not cells:
-        return np.zeros(0)
-    tokens = np.array([cell[-1] for cell in cells], float)
-    fitted = tokens / max(tokens.sum(), 1)
-    places = []
-    for k, target in enumerate(targets):
-        values = sorted({cell[k] for cell, count in zip(cells, tokens) if count})
-        wanted = np.array([target.get(value, 0.0) for value in values])
-        of = {value: n for n, value in enumerate(values)}
-        places.append((np.array([of.get(cell[k], 0) for cell in cells], int), wanted / (wanted.sum() or 1)))
-    for _ in range(rounds):
-        before = fitted.copy()
-        for place, wanted in places:
-            sums = np.bincount(place, fitted, len(wanted))
-            fitted = fitted * np.divide(wanted, sums, out=np.zeros_like(sums), where=sums > 0)[place]
-        if np.abs(fitted - before).max(initial=0) < tolerance:
-            break
-    return np.divide(fitted * tokens.sum(), tokens, out=np.zeros_like(tokens), where=tokens > 0)
+    own, weighed = stored(_shares(cells, F.col("tokens")), "shares"), cells
+    for part in PARTS:
+        weighed = weighed.join(_of_part(own, part, f"of_{part}"), part)
+    weight = reduce(lambda a, b: a * b, (F.pow(F.greatest(F.col(f"of_{part}"), F.lit(rare)), F.lit(power - 1)) for part in PARTS))
+    return _shares(stored(weighed.select(*PARTS, (F.col("tokens") * weight).alias("wanted")), "wanted"), F.col("wanted"))
+
 
+def raked(cells: DataFrame, targets: DataFrame, sweeps: int = 50, tolerance: float = 1e-3) -> DataFrame:
+    """``cells`` (``source, lang, topic, tokens``) with ``weight``: the factor that brings all shares to their targets.
 
-def probabilities(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
-    """Probabilities in proportion to the weights, at most 1, that draw the share ``keep`` of all tokens."""
-    reachable = tokens[weights > 0].sum()
-    wanted = min(keep * tokens.sum(), reachable)
-    low, high = 0.0, 1 / max(weights[weights > 0].min(initial=1), 1e-12)
-    for _ in range(100):
-        middle = (low + high) / 2
-        if (tokens * np.minimum(1, middle * weights)).sum() < wanted:
-            low = middle
-        else:
-            high = middle
-    return np.minimum(1, high * weights)
+    ``targets`` has ``part, value, share``; values without one keep their own
+    share, and the shares of each part are scaled to add up to 1. Sweeps end
+    when no factor moves by more than ``tolerance``.
+    """
+    own = _shares(cells, F.col("tokens"))
+    wanted = own.join(targets.select("part", "value", F.col("share").alias("target")), ["part", "value"], "left")
+    wanted = stored(wanted.select("part", "value", F.coalesce("target", "share").alias("share")), "targets")
+    sums = {row.part: row.sum for row in wanted.groupBy("part").agg(F.sum("share").alias("sum")).collect()}  # three rows at most
+    fitted = cells.select("*", F.col("tokens").cast("double").alias("fitted"))
+    for _ in range(sweeps if sums else 0):
+        moved = F.lit(0.0)
+        for part in PARTS:
+            now = fitted.groupBy(part).agg(F.sum("fitted").alias("now"))
+            factors = now.join(_of_part(wanted, part, "share"), part).select(
+                part, F.when(F.col("now") > 0, F.col("share") / F.lit(sums[part] or 1.0) / F.col("now")).otherwise(0.0).alias(f"by_{part}")
+            )
+            fitted = fitted.join(factors, part).withColumn("fitted", F.col("fitted") * F.col(f"by_{part}"))
+            # After the first part the shares add up to 1, so that settled factors are 1.
+            moved = F.greatest(moved, F.abs(F.col(f"by_{part}") - 1))
+        fitted = stored(fitted.select(*PARTS, "tokens", "fitted", F.when(F.col("fitted") > 0, moved).alias("moved")), "raked")
+        if (fitted.agg(F.max("moved")).first()[0] or 0) <= tolerance:
+            break
+        fitted = fitted.drop("moved")
+    total = fitted.agg(F.sum("tokens").alias("total"))
+    return fitted.join(F.broadcast(total)).select(*PARTS, "tokens", (F.col("fitted") * F.col("total") / F.col("tokens")).alias("weight"))
 
 
 def mixed(
@@ -97,49 +112,46 @@ def mixed(
     source_column: str = "source",
     language_column: str = "lang",
     text_column: str = "text",
-    targets: list[dict[str, float]] | None = None,
+    targets: DataFrame | None = None,
     keep: float = KEEP,
     seed: int = 1,
 ) -> DataFrame:
-    """``docs`` with the columns ``mix``: ``topic, tokens, weight, probability, drawn``.
-
-    ``targets`` gives the shares of sources, languages and topics; by default the
-    shares found, evened out. Null values and those without a target are pooled
-    under ``(others)``. A text's tokens are its words; documents without any are
-    drawn as the others of their cell. The draw depends on the seed and the
-    row's own values only, so a lost task draws the same rows again; rows that
-    repeat exactly are drawn or left together.
+    """``docs`` with the column ``mix``: ``source, lang, topic, tokens, weight, probability, drawn``.
+
+    ``targets`` (``part, value, share``) gives shares of sources, languages and
+    topics; by default they are the shares found, evened out. The share ``keep``
+    of all tokens is drawn, or less where the targets need more of a cell than
+    it has. Null sources and languages count as ``(others)``. A text's tokens
+    are its words; documents without any are drawn as the others of their cell,
+    or always if the cell has none. The draw depends on the seed and the row's
+    own values only, so a lost task draws the same rows again; rows that repeat
+    exactly are drawn or left together. A column ``mix`` is replaced.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    words = F.filter(F.split(F.lower(F.coalesce(F.col(text_column).cast("string"), F.lit(""))), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    row = F.struct(*[name for name in docs.columns if name != "mix"])
     named = docs.select(
-        F.struct(*[name for name in docs.columns if name != "mix"]).alias("row"),
+        row.alias("row"),
         F.coalesce(F.col(source_column).cast("string"), F.lit(OTHERS)).alias("source"),
         F.coalesce(F.col(language_column).cast("string"), F.lit(OTHERS)).alias("lang"),
-        F.lower(text).alias("lowered"),
+        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row), 11) / F.lit(float(2**53))).alias("draw"),
+        words.alias("words"),
     )
-    if targets is None:
-        listed = [
-            [row[0] for row in named.groupBy(name).count().orderBy(F.desc("count"), name).limit(MOST_VALUES).collect()] for name in ("source", "lang")
-        ]
-    else:
-        listed = [list(target) for target in targets[:2]]
-    pooled = [F.when(F.col(name).isin(some), F.col(name)).otherwise(OTHERS).alias(name) for name, some in zip(("source", "lang"), listed)]
-    words = F.regexp_count("lowered", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens")
-    described = named.select("row", *pooled, topic_of("lowered").alias("topic"), words)
-
-    cells = sorted(tuple(row) for row in described.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")).collect())
-    weights = fitted_weights(cells, targets or [flattened_targets(cells, k) for k in range(3)])
-    chance = probabilities(np.array([c[-1] for c in cells], float), weights, keep)
-    table = [(*c[:3], float(w), float(p)) for c, w, p in zip(cells, weights, chance)]
-    table = spark.createDataFrame(table, "source string, lang string, topic string, weight double, probability double")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row"), 11) / F.lit(float(2**53))
-    # The table has one row for each cell, so its size is bounded by the targets.
-    return described.join(F.broadcast(table), ["source", "lang", "topic"]).select(
-        "row.*", F.struct("topic", "tokens", "weight", "probability", (draw < F.col("probability")).alias("drawn")).alias("mix")
+    counted = HashingTF(numFeatures=WIDTH, inputCol="words", outputCol="counts").transform(named)
+    counted = counted.select("row", "source", "lang", "draw", F.size("words").cast("long").alias("tokens"), vector_to_array("counts", "float32").alias("counts"))
+    usage = F.transform("counts", lambda n: (n / (F.col("tokens") + FEW_WORDS)).cast("float"))
+    described = with_topics(stored(counted.select("row", "source", "lang", "draw", "tokens", usage.alias("usage")), "described"))
+
+    cells = stored(described.groupBy(*PARTS).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0"), "cells")
+    weights = stored(raked(cells, evened_targets(cells) if targets is None else targets), "weights")
+    most = weights.agg(F.max("weight")).first()[0] or 1.0
+    chance = F.coalesce(F.col("weight"), F.lit(1.0)) * F.lit(min(keep, 1 / most))
+    return (
+        described.join(weights.drop("tokens"), list(PARTS), "left").withColumn("probability", F.least(chance, F.lit(1.0)))
+        .select("row.*", F.struct(*PARTS, "tokens", F.coalesce("weight", F.lit(1.0)).alias("weight"), "probability", (F.col("draw") < F.col("probability")).alias("drawn")).alias("mix"))
     )
 
 
 def mixed_job(spark: SparkSession, root: str) -> DataFrame:
     """How the whole ``documents`` table is mixed: every document with its weight, probability and whether it is drawn."""
-    return mixed(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "source", "lang", "mix.*")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "lang", "text")
+    return mixed(docs).select("doc_id", "source", "lang", *[f"mix.{name}" for name in ("topic", "tokens", "weight", "probability", "drawn")])
