@@ -29,7 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return personal_data.masked(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    done = personal_data.masked(docs)
+    return done.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else done
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -17,13 +17,20 @@ import numpy as np
 PATH_SIZE, WORD_SIZE, NUMBERS = 256, 64, 5
 SIZE = PATH_SIZE + WORD_SIZE + NUMBERS
 HIDDEN = 16
+#: Blocks labelled at once, padding included; a single longer page is labelled alone.
+PADDED = 8192
 
 
-def block_vector(path: list[str], words: list[str], linked: float) -> np.ndarray:
-    """``path`` names tags, classes and ids from the page down; ``linked`` is the share of characters in links."""
+@lru_cache(maxsize=1 << 16)
+def path_place(name: str) -> int:
+    """Which of the numbers for a block's path stands for a tag, class or id."""
+    return zlib.crc32(name.encode()) % PATH_SIZE
+
+
+def block_vector(path: list[int], words: list[str], linked: float) -> np.ndarray:
+    """``path`` has the places of the tags, classes and ids around a block; ``linked`` is the share of characters in links."""
     vector = np.zeros(SIZE, np.float32)
-    for name in path:
-        vector[zlib.crc32(name.encode()) % PATH_SIZE] = 1
+    vector[path] = 1
     for word in words:
         vector[PATH_SIZE + zlib.crc32(word.lower().encode()) % WORD_SIZE] += 1
     vector[PATH_SIZE : PATH_SIZE + WORD_SIZE] /= max(1, len(words))
@@ -82,8 +89,13 @@ class Labeller:
         """For each page the probability of every block to be main text."""
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
         order = sorted((n for n, page in enumerate(pages) if len(page)), key=lambda n: len(pages[n]))
-        for first in range(0, len(order), 64):
-            some = order[first : first + 64]
+        first = 0
+        while first < len(order):
+            # Pages are padded to the longest one, the last.
+            last = first + 1
+            while last < len(order) and (last + 1 - first) * len(pages[order[last]]) <= PADDED:
+                last += 1
+            some, first = order[first:last], last
             both = self._states([pages[n] for n in some])[0]
             chance = 1 / (1 + np.exp(-(both @ self.weights["out"] + self.weights["bias"])))
             for row, n in enumerate(some):

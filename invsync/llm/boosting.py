@@ -19,7 +19,7 @@ class AdditiveModel:
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float = 0.15, pairs: int = 6):
         count = features.shape[1]
-        self.edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) if len(column) else np.zeros(0) for column in features.T]
+        self.edges = [self._edges(column) for column in features.T]
         # Smoothed, so that one-sided or missing labels still give a score.
         self.base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         self.tables, self.pairs = np.zeros((count, BINS)), []
@@ -32,7 +32,7 @@ class AdditiveModel:
                 step = rate * self._tree(*self._sums(bins[:, k], labels, margin, BINS))
                 self.tables[k] += step
                 margin += step[bins[:, k]]
-        coarse = bins * PAIR_BINS // BINS
+        coarse = self._coarse(bins)
         cells = {(a, b): coarse[:, a] * PAIR_BINS + coarse[:, b] for a, b in combinations(range(count), 2)}
 
         def explained(cell: np.ndarray) -> float:
@@ -47,6 +47,21 @@ class AdditiveModel:
                 table += step
                 margin += step[cells[a, b]]
 
+    @staticmethod
+    def _edges(column: np.ndarray) -> np.ndarray:
+        """The lower ends of all bins but the first: one for each value if they are few."""
+        values = np.unique(column)
+        return values[1:] if len(values) <= BINS else np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1]))
+
+    def coarse_bins(self, feature: int) -> tuple[int, int]:
+        """A feature's bins times the first number, divided by the second, are its bins in pairs."""
+        count = len(self.edges[feature]) + 1
+        return min(PAIR_BINS, count), count
+
+    def _coarse(self, bins: np.ndarray) -> np.ndarray:
+        by = np.array([self.coarse_bins(k) for k in range(bins.shape[1])], int).reshape(-1, 2)
+        return bins * by[:, 0] // by[:, 1]
+
     def _bins(self, features: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(edges, column, "right") for edges, column in zip(self.edges, features.T)], axis=1)
 
@@ -82,7 +97,7 @@ class AdditiveModel:
     def scores(self, features: np.ndarray) -> np.ndarray:
         bins = self._bins(features)
         margin = self.base + self.tables[np.arange(features.shape[1]), bins].sum(axis=1)
-        coarse = bins * PAIR_BINS // BINS
+        coarse = self._coarse(bins)
         for a, b, table in self.pairs:
             margin += table[coarse[:, a] * PAIR_BINS + coarse[:, b]]
         return 1 / (1 + np.exp(-margin))

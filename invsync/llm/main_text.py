@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invsync.llm.block_labels import Labeller, block_vector, fitted_labeller
+from invsync.llm.block_labels import Labeller, block_vector, fitted_labeller, path_place
 
 #: Blocks labelled at once; a single longer page is labelled alone.
 BLOCKS = 4000
@@ -32,19 +33,38 @@ _ENDS_PARAGRAPH = set(
 )
 
 
-def page_blocks(page: str) -> list[tuple[str, list[str], list[str], float]]:
-    """For each block in order its text, the names on its path, its words, and the share of characters in links."""
+def _without_open_tags(page: str) -> str:
+    """A ``<`` that no ``>`` follows opens no tag, so it becomes text; an open comment at the end goes."""
+    last = page.rfind(">") + 1
+    return page[:last] + page[last:].split("<!--")[0].replace("<", "&lt;")
+
+
+def page_blocks(page: str) -> list[tuple[str, list[int], list[str], float]]:
+    """For each block in order its text, the places of the names on its path, its words, and the share of characters in links.
+
+    The time is linear in the length of the page, however deep its tags are.
+    """
     found, path, parts, links, linked = [], [], [], 0, 0
+    tags: Counter[str] = Counter()
+    places: Counter[int] = Counter()
+
+    def leave() -> None:
+        tag, own = path.pop()
+        tags[tag] -= 1
+        for place in own:
+            places[place] -= 1
+            if not places[place]:
+                del places[place]
 
     def finish() -> None:
         nonlocal parts, linked
         words = html.unescape("".join(parts)).split()
         if words:
             text = " ".join(words)
-            found.append((text, [name for _, names in path for name in names], words, min(1.0, linked / len(text))))
+            found.append((text, list(places), words, min(1.0, linked / len(text))))
         parts, linked = [], 0
 
-    for token in _TOKEN.finditer(page):
+    for token in _TOKEN.finditer(_without_open_tags(page)):
         closing, tag, attributes, text = token.group(2, 3, 4, 5)
         if text is not None:
             parts.append(text)
@@ -59,14 +79,18 @@ def page_blocks(page: str) -> list[tuple[str, list[str], list[str], float]]:
                 continue
             finish()
             if closing:
-                at = next((n for n in range(len(path) - 1, -1, -1) if path[n][0] == tag), None)
-                if at is not None:
-                    del path[at:]
+                while tags[tag]:
+                    last = path[-1][0]
+                    leave()
+                    if last == tag:
+                        break
             elif tag not in _EMPTY:
                 if path and (path[-1][0] == "p" and tag in _ENDS_PARAGRAPH or path[-1][0] == tag == "li"):
-                    path.pop()
+                    leave()
                 names = [x.lower() for value in _NAMED.findall(attributes) for x in re.findall(r"[A-Za-z]+", value)]
-                path.append((tag, [f"<{tag}>", *names]))
+                path.append((tag, [path_place(name) for name in (f"<{tag}>", *names)]))
+                tags[tag] += 1
+                places.update(path[-1][1])
     finish()
     return found
 

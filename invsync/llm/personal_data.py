@@ -2,7 +2,8 @@
 
 Strict patterns and checks (number ranges, check digits) find the plain forms.
 Looser patterns propose further spans, which may overlap: phone numbers without
-a country code and e-mail addresses written out. A model of boosted shallow
+a country code or with 00 before it, e-mail addresses written out, IPv6 addresses,
+and card numbers with other marks between their digits. A model of boosted shallow
 trees scores each proposal by its format and the words before it; only those
 above a calibrated threshold are added.
 
@@ -48,10 +49,16 @@ _PROPOSALS = [
     ("phone", r"(?=[(0-9])(?<![0-9+.(/-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![0-9])"),
     ("phone", r"(?=[0(])(?<![0-9+.(/-])(?:\(0[0-9]{1,4}\)|0[0-9]{1,4}) ?[/-]? ?[0-9]{5,9}(?![0-9])"),
     ("email", r"(?i)[a-z0-9._%+-]{1,64}+ ?(?:\[at\]|\(at\)) ?[a-z0-9-]{1,63}+(?: ?(?:\[dot\]|\(dot\)|\.) ?[a-z0-9-]{1,63}+)++"),
+    ("phone", r"(?=00)(?<![0-9+.,(/-])00[ -]?[1-9][0-9]{0,2}(?:[ ./-]{1,2}\(?[0-9]{1,9}\)?){1,5}(?![0-9])"),
+    ("ip", r"(?i)(?<![0-9a-f:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![0-9a-f:])"),
+    ("card", r"(?=[0-9])(?<![0-9])[0-9]{4}([._/])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9])"),
 ]
 _BEFORE = 24
 _FEATURES = [
     "double(x.kind = 'email')",
+    "double(x.kind = 'ip')",
+    f"CASE WHEN x.kind = 'card' THEN 1D + double({_LUHN}) ELSE 0D END",
+    "double(x.found LIKE '00%')",
     f"double(length({_DIGITS}))",
     "double(size(split(x.found, '[^0-9]+')))",
     "double(x.found LIKE '(%')",
@@ -94,15 +101,23 @@ def _located(frame: DataFrame, into: str, patterns: list[tuple[str, str]], text:
     return frame.withColumn(into, F.expr(f"concat({', '.join(spans)})")).drop(*names)
 
 
-def _examples(count: int = 3000, seed: int = 5) -> list[tuple[str, float]]:
+def _card(digits: str, off: int, mark: str) -> str:
+    """15 digits and a check digit that is wrong by ``off``, in groups of four."""
+    doubled = [int(d) * 2 for d in digits[::2]]
+    total = sum(d - 9 * (d > 9) for d in doubled) + sum(map(int, digits[1::2]))
+    whole = f"{digits}{(-total + off) % 10}"
+    return mark.join(whole[n : n + 4] for n in range(0, 16, 4))
+
+
+def _examples(count: int = 4500, seed: int = 5) -> list[tuple[str, float]]:
     """Made-up sentences with one number or address each, and whether it is personal."""
     rng = np.random.default_rng(seed)
     digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
     pick = lambda *options: options[rng.integers(len(options))]
     out = []
     for _ in range(count):
-        shape = rng.integers(10)
-        lead = pick("", "tel ", "phone: ", "call ", "fax ", "mobile: ") if shape < 5 else pick("", "order ", "invoice no ", "version ", "isbn ", "page ", "of the ")
+        shape = rng.integers(15)
+        lead = pick("", "tel ", "phone: ", "call ", "fax ", "mobile: ") if shape < 5 or shape == 10 else pick("", "order ", "invoice no ", "version ", "isbn ", "page ", "of the ")
         found = [
             lambda: f"({digits(3)}) {digits(3)}-{digits(4)}",
             lambda: f"{digits(3)}-{digits(3)}-{digits(4)}",
@@ -114,9 +129,15 @@ def _examples(count: int = 3000, seed: int = 5) -> list[tuple[str, float]]:
             lambda: f"{digits(2)} {digits(3)}",
             lambda: f"{digits(4)} {digits(4)} {digits(4)} {digits(4)}",
             lambda: f"978-{digits(2)}-{digits(4)}-{digits(3)}",
+            lambda: f"00{rng.integers(1, 999)} {digits(2)} {digits(7)}",
+            lambda: f"00{rng.integers(1, 999)} {digits(2)} {digits(7)}",
+            lambda: ":".join(f"{n:x}" for n in rng.integers(0, 1 << 16, 8)),
+            lambda: _card(digits(15), 0, pick(".", "_", "/")),
+            lambda: _card(digits(15), int(rng.integers(1, 10)), pick(".", "_", "/")),
         ][shape]()
         # Without a word that says so, digits and blanks alone are no phone number.
-        out.append((f"see {lead}{found} for more", float(shape < 5 and (shape != 2 or lead != ""))))
+        personal = shape < 5 and (shape != 2 or lead != "") or shape in (10, 12, 13) or shape == 11 and lead == ""
+        out.append((f"see {lead}{found} for more", float(personal)))
     return out
 
 
@@ -142,8 +163,7 @@ def _score(model: AdditiveModel) -> str:
     bins = ["+".join([f"int(x.features[{k}] >= {edge!r}D)" for edge in edges.tolist()] or ["0"]) for k, edges in enumerate(model.edges)]
     numbers = lambda table: "array(" + ",".join(f"{value:.6f}D" for value in table) + ")"
     terms = [f"{numbers(table[: len(edges) + 1])}[{of}]" for table, edges, of in zip(model.tables, model.edges, bins)]
-    size = len(model.tables[0])
-    coarse = [f"int(({of}) * {PAIR_BINS} DIV {size})" for of in bins]
+    coarse = [f"int(({of}) * {times} DIV {by})" for of, (times, by) in zip(bins, map(model.coarse_bins, range(len(bins))))]
     terms += [f"{numbers(table)}[{coarse[a]} * {PAIR_BINS} + {coarse[b]}]" for a, b, table in model.pairs]
     return f"1 / (1 + exp(-({model.base!r}D + {' + '.join(terms)})))"
 
@@ -164,7 +184,7 @@ def with_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     found = _located(found, "found", list(_PATTERNS.items()), "searched", {"email": "@", "phone": "+"})
     checks = " OR ".join(f"x.kind = '{kind}' AND {check}" for kind, check in _CHECKS.items())
     found = found.withColumn("plain", F.expr(f"transform(filter(found, x -> {checks}), x -> struct(x.kind, x.start, x.end))")).drop("found")
-    found = _located(found, "proposals", _PROPOSALS, "searched")
+    found = _located(found, "proposals", _PROPOSALS, "searched", {"ip": ":"})
     found = found.withColumn("proposals", F.expr("filter(proposals, x -> NOT exists(plain, y -> y.start < x.end AND x.start < y.end))"))
     found = found.withColumn("proposals", _features())
     found = found.withColumn("proposals", F.expr(f"filter(transform(proposals, x -> struct(x.kind, x.start, x.end, {_score(model)} AS score)), x -> x.score >= {threshold!r}D)"))

@@ -75,7 +75,8 @@ def fitted_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(features), pa.list_(pa.float64()))], ["quality", "features"])
 
     # The sample has at most ``sample`` rows of two numbers.
-    texts = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("labelled")).select(F.col("quality").cast("double"), F.col(text_column).cast("string"))
+    texts = docs.select(F.col(id_column).alias("labelled"), F.col(text_column).cast("string").alias("text")).join(F.broadcast(chosen), "labelled")
+    texts = texts.select(F.col("quality").cast("double"), "text")
     rows = texts.mapInArrow(described, "quality double, features array<double>").orderBy(F.xxhash64("features"), "quality").limit(2 * sample).toArrow().to_pandas()
     features = np.stack(rows["features"].to_list()) if len(rows) else np.zeros((0, 12))
     return AdditiveModel(features, rows["quality"].to_numpy(float))

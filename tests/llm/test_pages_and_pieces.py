@@ -20,6 +20,31 @@ def test_blocks():
     assert [text for text, *_ in main_text.page_blocks(page)] == ["A & b c", "d e", "f", "<p"]
 
 
+def test_deep_and_unclosed_pages_take_linear_time():
+    import time
+
+    def seconds(page):
+        start = time.process_time()
+        main_text.page_blocks(page)
+        return time.process_time() - start
+
+    for part in ("<div>a ", "<div ", "<b <i \"", "</x><div>a", "<p class=a>b</div>"):
+        assert seconds(part * 50_000) < 10
+
+
+def test_one_long_page_among_short_ones():
+    sizes = []
+
+    class Watched(block_labels.Labeller):
+        def _states(self, pages):
+            sizes.append(len(pages) * max(map(len, pages)))
+            return super()._states(pages)
+
+    pages = [np.zeros((n, block_labels.SIZE), np.float32) for n in [4000] + [3] * 63]
+    assert [len(x) for x in Watched().chances(pages)] == [len(x) for x in pages]
+    assert max(sizes) <= block_labels.PADDED
+
+
 def test_extracted(spark):
     page = "<body><nav><a href=x>Menu</a></nav><article><h1>Title of it.</h1><p>First words here, and more of them.</p></article><footer>Foot</footer></body>"
     pages = spark.createDataFrame([(1, "u", page), (2, "u", None), (3, "u", ""), (3, "u", "<p>" * 5000)], "page_id long, url string, html string")
@@ -60,5 +85,5 @@ def test_round_trip_on_tables(spark, model):
 
 def test_all_words_of_a_long_block_count():
     hashed = slice(block_labels.PATH_SIZE, block_labels.PATH_SIZE + block_labels.WORD_SIZE)
-    long = block_labels.block_vector(["div"], ["one"] * 200 + ["two"] * 600, 0.0)[hashed]
+    long = block_labels.block_vector([3], ["one"] * 200 + ["two"] * 600, 0.0)[hashed]
     assert sorted(long[long > 0].tolist()) == [0.25, 0.75]

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from invsync.llm import minhash, mixing, passages, personal_data, quality, suffix_tree
+from invsync.llm.boosting import AdditiveModel
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string"
 
@@ -108,21 +110,32 @@ def test_proposals_need_their_context(spark):
     assert kinds == [["phone"], [], []]
 
 
-def test_fitted_weights_meet_all_targets():
-    cells = [("a", "en", "x", 100), ("a", "fr", "y", 300), ("b", "en", "y", 50), ("b", "fr", "x", 50)]
-    targets = [{"a": 0.5, "b": 0.5}, {"en": 0.6, "fr": 0.4}, {"x": 0.5, "y": 0.5}]
-    tokens = mixing.fitted_weights(cells, targets) * [c[-1] for c in cells]
-    for place, target in enumerate(targets):
+def test_fitted_weights_meet_all_targets(spark):
+    cells = spark.createDataFrame([("a", "en", "x", 100), ("a", "fr", "y", 300), ("b", "en", "y", 50), ("b", "fr", "x", 50)], "source string, lang string, topic string, tokens long")
+    targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.6, "fr": 0.4}, "topic": {"x": 0.5, "y": 0.5}}
+    rows = [(part, value, share) for part, target in targets.items() for value, share in target.items()]
+    found = mixing.raked(cells, spark.createDataFrame(rows, "part string, value string, share double"), tolerance=1e-6).collect()
+    for part, target in targets.items():
         for value, share in target.items():
-            assert sum(t for t, c in zip(tokens, cells) if c[place] == value) / sum(tokens) == pytest.approx(share, abs=1e-6)
+            assert sum(row.tokens * row.weight for row in found if row[part] == value) / 500 == pytest.approx(share, abs=1e-4)
 
 
-def test_mixing_reaches_its_share_of_tokens(spark):
-    docs = docs_of(spark, [" ".join(words(n, 20)) for n in range(3000)] + [None, ""])
+def test_every_source_has_its_share(spark):
+    # 5,000 small sources and a large one, in three languages.
+    rows = [(n, " ".join(words(n, 20)), ("en", "de", None)[n % 3], "large" if n % 2 else f"s{n}", "x") for n in range(10_000)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("extra", "topic")
     found = mixing.mixed(docs)
-    assert found.columns == [*docs.columns, "mix"] and found.count() == 3002
-    drawn = found.filter("mix.drawn").agg(F.sum("mix.tokens")).first()[0]
-    assert drawn / 60_000 == pytest.approx(mixing.KEEP, abs=0.04)
+    assert found.columns == [*docs.columns, "mix"]
+    found = found.select("mix.*").toPandas()
+    assert len(found) == 10_000 and found["source"].nunique() == 5001
+    # In proportion to the weights, so the tokens drawn have the fitted shares.
+    assert (found["probability"] / found["weight"]).std() < 1e-9 and found["probability"].max() <= 1
+    drawn = found[found["drawn"]]
+    for part in mixing.PARTS:
+        wanted = (found["tokens"] * found["weight"]).groupby(found[part]).sum() / found["tokens"].sum()
+        got = drawn.groupby(part)["tokens"].sum() / drawn["tokens"].sum()
+        assert wanted.sub(got, fill_value=0).abs().max() < 0.02
+    assert found.loc[found["source"] == "large", "weight"].mean() < found.loc[found["source"] != "large", "weight"].mean()
 
 
 def test_quality_on_texts_kept_from_fitting(spark):
@@ -138,6 +151,27 @@ def test_quality_on_texts_kept_from_fitting(spark):
     assert {row.quality_score for row in quality.scored_quality(docs.limit(3), unlabelled).collect()} == {0.5}
 
 
+def test_quality_beside_columns_of_the_same_names(spark):
+    docs = docs_of(spark, ["one two three"] * 20).selectExpr("*", "1 AS quality", "2 AS labelled", "3 AS features")
+    model = quality.fitted_quality(docs, spark.createDataFrame([(n, n % 2) for n in range(20)], "doc_id long, quality int"))
+    assert quality.scored_quality(docs, model).columns == [*docs.columns, "quality_score"]
+
+
+def test_pairs_of_flags_are_told_apart():
+    flags = np.random.default_rng(1).integers(0, 2, (2000, 3)).astype(float)
+    one_of_two = (flags[:, 0] != flags[:, 1]).astype(float)
+    scores = AdditiveModel(flags[:1000], one_of_two[:1000]).scores(flags[1000:])
+    assert ((scores > 0.5) == one_of_two[1000:]).all()
+
+
+def test_personal_data_that_plain_patterns_miss(spark):
+    # Made-up addresses and numbers; the card number is a well-known test number.
+    texts = ["at 2001:db8:0:1:1:1:1:1 now", "card 4111.1111.1111.1111 ok", "card 4111.1111.1111.1112 ok", "call 0049 30 1234567 today", "at 10:20:30 o'clock"]
+    found = personal_data.with_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [[x.kind for x in row.spans] for row in found] == [["ip"], ["card"], [], ["phone"], []]
+    assert all(row.plain == [] for row in found)
+
+
 def test_suffix_tree_scores(spark):
     import math
     from collections import Counter
