@@ -57,8 +57,8 @@ def with_topics(described: DataFrame, topics: int = TOPICS) -> DataFrame:
 def _shares(cells: DataFrame, tokens: Column) -> DataFrame:
     """``part, value, share``: the share that each source, language and topic has of the given tokens."""
     sums = [cells.groupBy(F.lit(part).alias("part"), F.col(part).alias("value")).agg(F.sum(tokens).alias("share")) for part in PARTS]
-    total = cells.agg(F.sum(tokens).alias("total"))
-    return reduce(DataFrame.unionByName, sums).join(F.broadcast(total)).select("part", "value", (F.col("share") / F.col("total")).alias("share"))
+    total = cells.agg(F.sum(tokens)).first()[0] or 1
+    return reduce(DataFrame.unionByName, sums).select("part", "value", (F.col("share") / F.lit(total)).alias("share"))
 
 
 def _of_part(shares: DataFrame, part: str, name: str) -> DataFrame:
@@ -103,8 +103,8 @@ def raked(cells: DataFrame, targets: DataFrame, sweeps: int = 50, tolerance: flo
         if (fitted.agg(F.max("moved")).first()[0] or 0) <= tolerance:
             break
         fitted = fitted.drop("moved")
-    total = fitted.agg(F.sum("tokens").alias("total"))
-    return fitted.join(F.broadcast(total)).select(*PARTS, "tokens", (F.col("fitted") * F.col("total") / F.col("tokens")).alias("weight"))
+    total = fitted.agg(F.sum("tokens")).first()[0] or 1
+    return fitted.select(*PARTS, "tokens", (F.col("fitted") * F.lit(total) / F.col("tokens")).alias("weight"))
 
 
 def mixed(
