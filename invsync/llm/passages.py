@@ -142,12 +142,12 @@ def without_repeated_passages(
     )
     found = keyed.select("rank", "text_key", "text").mapInArrow(_digests, "digest long, rank long, text_key long, start long, end long")
     place = F.struct("rank", "text_key", "start", "end")
-    repeated = stored(
-        found.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first"), "repeated"
-    )
+    repeated = stored(found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest"), "repeated")
+    occurrences = stored(found.join(repeated, "digest", "left_semi"), "occurrences")
+    firsts = occurrences.groupBy("digest").agg(F.min(place).alias("first"))
     # Within one document an occurrence that overlaps the first one is part of it.
     elsewhere = (F.col("rank") != F.col("first.rank")) | (F.col("text_key") != F.col("first.text_key")) | (F.col("start") >= F.col("first.end"))
-    later = found.join(repeated, "digest").filter((place > F.col("first")) & elsewhere)
+    later = occurrences.join(firsts, "digest").filter((place > F.col("first")) & elsewhere)
     # At most the units of one document.
     by_document = later.groupBy("rank", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("units"))
 
