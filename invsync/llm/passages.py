@@ -144,7 +144,8 @@ def without_repeated_passages(
     place = F.struct("rank", "text_key", "start", "end")
     repeated = stored(found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest"), "repeated")
     occurrences = stored(found.join(repeated, "digest", "left_semi"), "occurrences")
-    firsts = occurrences.groupBy("digest").agg(F.min(place).alias("first"))
+    # Written first, so that the join below can split a digest that very many documents have.
+    firsts = stored(occurrences.groupBy("digest").agg(F.min(place).alias("first")), "firsts")
     # Within one document an occurrence that overlaps the first one is part of it.
     elsewhere = (F.col("rank") != F.col("first.rank")) | (F.col("text_key") != F.col("first.text_key")) | (F.col("start") >= F.col("first.end"))
     later = occurrences.join(firsts, "digest").filter((place > F.col("first")) & elsewhere)
