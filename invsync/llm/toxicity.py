@@ -125,8 +125,11 @@ class Chance:
         return cls(*map(float, max(fits)[1:]))
 
     def evidence(self, score: np.ndarray, words: int) -> np.ndarray:
-        """The negative logarithm of how many passages of at least this score chance gives such a text."""
-        return self.decay * score - math.log(self.rate * words)
+        """The negative logarithm of how many passages of at least this score chance gives such a text.
+
+        A text without words has no passages either.
+        """
+        return self.decay * score - math.log(self.rate * max(words, 1))
 
 
 @dataclass
@@ -260,7 +263,7 @@ def scored_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "t
         for batch in batches:
             chances, significant = [], []
             for words, scores, spans in sent.value.found(batch.column(at)):
-                evidence = sent.value.chance.evidence(scores, words) if words else scores
+                evidence = sent.value.chance.evidence(scores, words)
                 chances.append(sent.value.probability(total_evidence(evidence)))
                 significant.append([(*where, float(e)) for where, e in zip(spans, evidence) if e > -math.log(CHANCE)])
             columns = [pa.array(chances, pa.float64()), pa.array([[dict(zip(("start", "end", "evidence"), x)) for x in row] for row in significant], pa.list_(span))]

@@ -176,6 +176,14 @@ def test_toxicity_on_held_out_texts(spark, insults):
     assert unseen.toxicity >= toxicity.TOXIC and [(p.start, p.end) for p in unseen.toxic_passages] == [(40, 47)]
 
 
+def test_toxicity_learns_from_labelled_texts_without_words(spark, insults):
+    texts, toxic = insults
+    docs = docs_of(spark, texts[:200] + [None, "", "12 + 34", "..."])
+    labels = spark.createDataFrame([(n, x) for n, x in enumerate(toxic[:200] + [0, 1, 0, 1])], "doc_id long, toxic int")
+    rows = {row.doc_id: row.toxicity for row in toxicity.scored_toxicity(docs, toxicity.fitted_toxicity(docs, labels)).collect()}
+    assert len(rows) == 204 and len({rows[n] for n in range(200, 204)}) == 1 and rows[200] < toxicity.TOXIC
+
+
 def test_toxicity_without_labels_and_empty_tables(spark):
     docs, labels = docs_of(spark, ["some text", None]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = toxicity.fitted_toxicity(docs, labels)
