@@ -17,11 +17,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from invsync.llm.shards import SHARD_BYTES, entries, lists, shard_number, with_values
+from invsync.llm.arrays import chunks
+from invsync.llm.shards import entries, lists, shard_number, with_values
 from invsync.session import stored
 
 SPACE = "▁"
@@ -31,6 +33,10 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG = 1 << 18
 #: Bits for an id where a text's place and two ids are packed into one number.
 ID_BITS = 20
+#: Bytes of text in one shard; a single longer text has a shard of its own. Links take several times the memory of their text.
+PIECE_BYTES = 1 << 22
+#: Shards in one file, which a reader may hold in memory together.
+FILE_SHARDS = 8
 #: Links expanded at once; a group with more is reduced to its different ids first.
 MOST_LINKS = 1 << 16
 #: Separators after a token: within one side of a group, between the sides, and after the group.
@@ -231,20 +237,21 @@ def aligned(docs: DataFrame, byte_level: str | None = None, piece_model: str | N
     schema.add("links", T.ArrayType(T.IntegerType())).add("times", T.ArrayType(T.IntegerType()))
     schema.add("pairs", T.ArrayType(T.LongType())).add("held", T.ArrayType(T.LongType()))
 
+    def shard(number: int, ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        found = [_aligned(_pair(*both.value), part) for part in _small(texts)]
+        owner, keys, times = _joined(found)
+        pairs, places, held = np.unique(keys, return_inverse=True, return_counts=True)
+        starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
+        columns = [ids, *(np.concatenate([x[name] for x in found]) for name in numbers), pa.array([d for x in found for d in x["digests"]], pa.string())]
+        columns += [starts, places.astype(np.int32), times.astype(np.int32), pairs, held]
+        return pa.RecordBatch.from_arrays([pa.array([number]), *map(lists, columns)], schema.names)
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, made = _pair(*both.value), 0
-        for ids, texts in _pieces(batches):
-            found = [_aligned(pair, part) for part in _small(texts)]
-            owner, keys, times = _joined(found)
-            pairs, places, held = np.unique(keys, return_inverse=True, return_counts=True)
-            starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
-            columns = [ids, *(np.concatenate([x[name] for x in found]) for name in numbers), pa.array([d for x in found for d in x["digests"]], pa.string())]
-            columns += [starts, places.astype(np.int32), times.astype(np.int32), pairs, held]
-            yield pa.RecordBatch.from_arrays([pa.array([shard_number(made)]), *map(lists, columns)], schema.names)
-            made += 1
+        for made, (ids, texts) in enumerate(_pieces(batches)):
+            yield shard(shard_number(made), ids, texts)
 
     texts = docs.select(id_column, F.coalesce(F.col(text_column).cast("string"), F.lit("")))
-    shards = stored(texts.mapInArrow(align, schema), "aligned")
+    shards = stored(texts.mapInArrow(align, schema), "aligned", file_rows=FILE_SHARDS)
     local = entries(shards, "pairs", "held")
     counts = local.groupBy("pairs").agg(F.sum("held").alias("documents"))
     best = counts.groupBy(F.shiftright("pairs", ID_BITS).alias("a")).agg(F.max("documents").alias("most"))  # at most one row per id
@@ -268,15 +275,11 @@ def aligned(docs: DataFrame, byte_level: str | None = None, piece_model: str | N
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Ids and texts of one shard at a time."""
+    """Ids and texts of one shard at a time; only these become Python strings."""
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        ends = np.cumsum([len(text) for text in texts])
-        first = 0
-        while first < len(texts):
-            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SHARD_BYTES, "right")))
-            yield batch.column(0).slice(first, last - first), texts[first:last]
-            first = last
+        offsets = np.concatenate(([0], np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64)))
+        for first, last in chunks(offsets, PIECE_BYTES):
+            yield batch.column(0).slice(first, last - first), batch.column(1).slice(first, last - first).to_pylist()
 
 
 def _small(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from invsync.llm import alignment, filter_audit, toxicity
@@ -117,6 +118,14 @@ def test_tokens_align_as_by_brute_force(spark):
     assert alignment.aligned(docs_of(spark, texts)).count() == len(texts)
 
 
+def test_texts_are_aligned_in_small_pieces():
+    texts = ["é" * 500_000] * 9 + ["", "x" * 5_000_000, "last"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    pieces = [(ids.to_pylist(), part) for ids, part in alignment._pieces(iter([batch]))]
+    assert [n for ids, _ in pieces for n in ids] == list(range(len(texts))) and [text for _, part in pieces for text in part] == texts
+    assert all(len(part) == 1 or sum(len(text.encode()) for text in part) <= 1 << 22 for _, part in pieces)
+
+
 def test_common_ends_and_long_stretches():
     rng = np.random.default_rng(3)
     for _ in range(200):
