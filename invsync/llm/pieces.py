@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from invsync.llm.arrays import mix
+from invsync.llm.arrays import chunks, mix, text_bytes
 
 SPACE = "▁"
-#: Code points of text encoded at once; a single longer text is encoded alone.
+#: Bytes of text encoded at once; a single longer text is encoded alone.
 CHUNK = 2_000_000
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BASE = 0x9E3779B97F4A7C15
@@ -198,14 +198,17 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; an empty or null text has none."""
-        split = [_WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        places, words = pd.factorize(np.array([word for words in split for word in words], object))
-        ids, starts, at = self.remembered(list(words))
-        places = at[places]
+        distinct, places = {}, []
+        for text in texts:
+            words = _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+            places.append(np.array([distinct.setdefault(word, len(distinct)) for word in words], np.int32))
+        bounds = np.concatenate(([0], np.cumsum([len(own) for own in places]))).astype(int)
+        ids, starts, at = self.remembered(list(distinct))
+        places = at[np.concatenate(places)] if distinct else at
         counts = np.diff(starts)[places] if len(places) else np.zeros(0, np.int64)
         ends = np.concatenate(([0], np.cumsum(counts)))
         every = ids[np.repeat(starts[:-1][places] - ends[:-1], counts) + np.arange(ends[-1])] if len(places) else ids[:0]
-        bounds = ends[np.concatenate(([0], np.cumsum([len(words) for words in split]))).astype(int)]
+        bounds = ends[bounds]
         return [every[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
     def decoder(self) -> Callable[[np.ndarray], str]:
@@ -235,19 +238,16 @@ def encoded(docs: DataFrame, text_column: str = "text", model: str | None = None
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = vocabulary.decoder() if restored else None
         for batch in batches:
-            texts, first = batch.column(batch.num_columns - 1).to_pylist(), 0
-            while first < len(texts):
-                last, size = first, 0
-                while last < len(texts) and (last == first or size + len(texts[last] or "") <= CHUNK):
-                    size += len(texts[last] or "")
-                    last += 1
-                ids = vocabulary.encode(texts[first:last])
+            column = batch.column(batch.num_columns - 1)
+            for first, last in chunks(text_bytes(column)[1], CHUNK):
+                # Only these texts become Python strings, which take up to four times their bytes.
+                texts = column.slice(first, last - first).to_pylist()
+                ids = vocabulary.encode(texts)
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-                column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
                 part = batch.slice(first, last - first)
-                same = [pa.array([decode(x) == (text or "") for x, text in zip(ids, texts[first:last])])] if decode else []
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], column, *same], names=schema.names)
-                first = last
+                same = [pa.array([decode(x) == (text or "") for x, text in zip(ids, texts)])] if decode else []
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists, *same], names=schema.names)
 
     schema = docs.select(*kept).schema.add("pieces", T.ArrayType(T.IntegerType()))
     if restored:

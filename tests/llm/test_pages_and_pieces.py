@@ -75,6 +75,20 @@ def test_ids_equal_the_reference_encoder(model):
     assert [decode(x) for x in ids] == texts
 
 
+def test_repeated_words_take_little_memory():
+    import tracemalloc
+
+    vocabulary = pieces.Vocabulary(["<unk>", "▁", "a", "b", "▁a"], [0.0, -4.0, -2.0, -3.0, -1.0], [False, True, True, True, True], [], 0)
+    texts = ["ab a " * 20_000] * 20
+    vocabulary.encode(texts[:1])
+    tracemalloc.start()
+    ids = vocabulary.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(x.tolist() == [4, 3, 4] * 20_000 + [1] for x in ids)
+    assert peak < 80 * sum(len(text.split()) for text in texts)
+
+
 def test_round_trip_on_tables(spark, model):
     texts = ["Hello there", "é 漢", "", None, "Hello there"]
     docs = spark.createDataFrame([(n, text, "kept") for n, text in enumerate(texts)], "doc_id long, text string, pieces string")
